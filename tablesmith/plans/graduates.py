@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.draws import Draws
-from ..operators import anomalies, current, labels, noise, perturb, profile, trend
+from ..operators import anomalies, current, labels, noise, perturb, profile, relate, trend
 from ..session import job_dir, table
 from ..sources import files
 from ..specs import SpecCatalog
@@ -395,3 +395,43 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{job_dir(spark, 'graduates_csv')}/graduates"
     files.write_table(g, out, "csv", partitions=8)
     return files.read_table(spark, out, "csv", g.schema)
+
+
+def _relate_salary(spark: SparkSession, tables_dir: str, sources: list) -> DataFrame:
+    g = graduates(spark, tables_dir).select("record_id", "age", "gpa", "salary", "university")
+    return relate.relate(g, "salary", sources, "record_id", Draws(SEED)).select("record_id", "salary")
+
+
+def relate_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """salary rewritten so that corr(gpa, salary) = 0.55, keeping its mean and deviation."""
+    return _relate_salary(
+        spark, tables_dir, [relate.Source(relate.transformed(F.col("gpa"), "linear"), 0.55, "gpa")]
+    )
+
+
+def relate_quadratic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """salary rewritten so that corr(gpa squared, salary) = 0.55."""
+    return _relate_salary(
+        spark, tables_dir, [relate.Source(relate.transformed(F.col("gpa"), "quadratic"), 0.55, "gpa")]
+    )
+
+
+def relate_logarithmic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """salary rewritten so that corr(ln(age), salary) = 0.3 over rows with a positive age."""
+    return _relate_salary(
+        spark, tables_dir, [relate.Source(relate.transformed(F.col("age"), "logarithmic"), 0.3, "age")]
+    )
+
+
+def relate_multi_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """salary rewritten to correlate 0.55 with gpa and 0.3 with the university score at once."""
+    catalog = SpecCatalog.load(spark, tables_dir)
+    scores = catalog.scores[PANEL]["university"]
+    return _relate_salary(
+        spark,
+        tables_dir,
+        [
+            relate.Source(relate.transformed(F.col("gpa"), "linear"), 0.55, "gpa"),
+            relate.Source(relate.scored(F.col("university"), scores), 0.3, "university"),
+        ],
+    )

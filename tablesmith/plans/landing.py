@@ -218,3 +218,7 @@ SELECT f.file_name, CASE WHEN f.file_name LIKE '%.csv' THEN 'csv' ELSE 'jsonl' E
 FROM files f JOIN skips s USING (file_name) LEFT JOIN (SELECT file_name, sum(good) AS good FROM good GROUP BY 1) g USING (file_name)
 LEFT JOIN heads hd USING (file_name)
 """
+
+LANDING_STREAM_INGEST_SQL = (
+    "SELECT * FROM (" + CSV_LANDING_INGEST_SQL + ") UNION ALL SELECT * FROM (" + JSON_LANDING_INGEST_SQL + ")"
+)

@@ -54,14 +54,21 @@ def categorical_column(dist: Categorical, u1: Column, u2: Column) -> Column:
         raise SpecError("categorical", ["zero_weight_sum"])
     labels = [label for label, _ in kept]
     if len(kept) == 1:
-        return F.lit(labels[0])
+        return _label_literal(labels[0])
     prob, alias = alias_table([w for _, w in kept])
     k = len(kept)
     slot = F.floor(u1 * F.lit(float(k))).cast("int")
     pick = F.when(
         u2 < F.element_at(F.array(*[F.lit(p) for p in prob]), slot + 1), slot
     ).otherwise(F.element_at(F.array(*[F.lit(a) for a in alias]), slot + 1))
-    return F.element_at(F.array(*[F.lit(v) for v in labels]), pick + 1)
+    return F.element_at(F.array(*[_label_literal(v) for v in labels]), pick + 1)
+
+
+def _label_literal(value) -> Column:
+    """A label as a literal in its own type: integers as 64-bit, numbers as double."""
+    if isinstance(value, bool) or not isinstance(value, (int, float)):
+        return F.lit(value)
+    return F.lit(value).cast("bigint" if isinstance(value, int) else "double")
 
 
 def draw_column(dist: Distribution, key: Column | str, tag: str, draws: Draws) -> Column:

@@ -1,8 +1,7 @@
 """Streaming jobs over the intake change log.
 
-- ``first_copies``: drop producer retries, keeping the earliest-arriving copy
-  of each message, with per-message state expired one hour of arrival time
-  after the first copy.
+- ``FirstCopies``: drop producer retries, keeping the earliest-arriving copy
+  of each message, with the seen ids kept for one hour of arrival time.
 - ``hourly_salary_profile``: tumbling one-hour event-time windows of valid
   upserts, emitted once the watermark (two hours behind the latest event time)
   has passed them.
@@ -13,13 +12,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from ..functions.draws import Draws
 from ..operators.keyed import KeyedTable
@@ -35,37 +29,50 @@ PERTURBED_COLUMNS = [
     "topic_partition", "offset", "message_id", "event_time", "student_ref",
     "age", "gpa", "salary", "major", "university", "graduation_year",
 ]
-STATE_SCHEMA = "first_arrival_ms long"
-
-
-def _first_copy(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values(["arrival_time", "topic_partition", "offset"]).head(1)
-    arrival_ms = int(pd.Timestamp(first["arrival_time"].iloc[0]).value // 1_000_000)
-    state.update((arrival_ms,))
-    state.setTimeoutTimestamp(arrival_ms + RETRY_STATE_TTL_MS)
-    yield first
-
-
-def first_copies(events: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """One row per message_id: the copy with the earliest arrival (ties to the lower
-    partition and offset). ``events`` is read in arrival order."""
-    schema = StructType([f for f in events.schema.fields if f.name in EVENT_COLUMNS])
-    return (
-        events.select(*EVENT_COLUMNS)
-        .withWatermark("arrival_time", delay)
-        .groupBy("message_id")
-        .applyInPandasWithState(
-            _first_copy, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+
+
+class FirstCopies:
+    """Drop producer retries from a stream read in arrival order.
+
+    Each micro-batch keeps, per message_id, its earliest copy (arrival time,
+    then partition and offset) with a partial aggregation, drops messages
+    already seen in earlier batches by an anti-join with the ids of the last
+    hour of arrivals, and writes the survivors to ``out/batch=<id>``. The seen
+    ids are kept as a versioned table of (message_id, first arrival) trimmed
+    to one hour behind the newest arrival, so the state stays bounded. Every
+    batch overwrites only its own folders, so a restarted batch is idempotent.
+    """
+
+    def __init__(self, spark, root: str, ttl_seconds: int = RETRY_STATE_TTL_MS // 1000):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ttl_seconds = ttl_seconds
+        self.seen = KeyedTable(spark, f"{self.root}/seen", "message_id", ["arrival_time"])
+
+    @property
+    def out_path(self) -> str:
+        return f"{self.root}/out"
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        order = ["arrival_time", "topic_partition", "offset"]
+        rest = [c for c in EVENT_COLUMNS if c not in ("message_id", *order)]
+        firsts = batch.groupBy("message_id").agg(
+            F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_f")
+        ).select("message_id", *[F.col("_f")[c].alias(c) for c in order + rest])
+        previous = self.seen.read(before=batch_id)
+        new = firsts if previous is None else firsts.join(previous.select("message_id"), "message_id", "left_anti")
+        new = new.select(*EVENT_COLUMNS).persist()
+        new.write.mode("overwrite").parquet(f"{self.out_path}/batch={batch_id}")
+        horizon = batch.select(F.max("arrival_time")).scalar() - F.expr(f"INTERVAL {self.ttl_seconds} SECONDS")
+        ids = new.select("message_id", "arrival_time")
+        kept = ids if previous is None else previous.unionByName(ids)
+        kept.where(F.col("arrival_time") >= horizon).write.mode("overwrite").parquet(
+            self.seen.version_path(batch_id)
         )
-    )
+        new.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(self.out_path).select(*EVENT_COLUMNS)
 
 
 def hourly_salary_profile(events: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -27,8 +27,9 @@ def perturb_events(spark: SparkSession, events: DataFrame, root: str, draws: Dra
 
 def dedup_messages(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """First copy of every message, producer retries dropped, state kept bounded."""
-    run_to_files(intake_stream.first_copies(events), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select(*intake_stream.EVENT_COLUMNS)
+    job = intake_stream.FirstCopies(spark, f"{root}/table")
+    run_each_batch(events, job.handle, f"{root}/checkpoint")
+    return job.result()
 
 
 def windowed_profile(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 
 TWO_POW_52 = 4503599627370496.0
 
+# Draw method for generating tables at scale: several times faster than MD5 and
+# identical on any cluster, though not reproducible outside Spark.
+FAST = "xxhash64"
+
 
 def _key_text(key: Column | str) -> Column:
     col = F.col(key) if isinstance(key, str) else key

@@ -20,6 +20,28 @@ def _distinct(c: Column, exact: bool) -> Column:
     return F.count_distinct(c) if exact else F.approx_count_distinct(c)
 
 
+def profile_aggregates(fields: list[str]) -> list[Column]:
+    """The aggregates of :func:`profile` (approximate distinct), for ``DataFrame.observe``:
+    collected while another action, such as a write, runs over the rows."""
+    aggs = []
+    for i, f in enumerate(fields):
+        c = F.col(f).cast("double")
+        aggs += [
+            F.count(c).alias(f"c{i}"), F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
+            F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), F.approx_count_distinct(c).alias(f"d{i}"),
+        ]
+    return aggs
+
+
+def profile_rows(values: dict, fields: list[str]) -> list[tuple]:
+    """Rows of :data:`PROFILE_SCHEMA` from observed aggregate values."""
+    return [
+        (f, int(values[f"c{i}"]), values[f"m{i}"], values[f"s{i}"], values[f"lo{i}"], values[f"hi{i}"],
+         int(values[f"d{i}"]))
+        for i, f in enumerate(fields)
+    ]
+
+
 def profile(df: DataFrame, fields: list[str], exact: bool = False) -> DataFrame:
     """Per field: non-null count, mean, sample deviation, min, max and distinct count.
 

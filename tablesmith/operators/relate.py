@@ -79,32 +79,16 @@ def relate(
     complete = y.isNotNull()
     for s in sources:
         complete = complete & s.value.isNotNull()
-    # A keyed Gaussian stands in for the target when the sources explain it fully.
-    g = draws.gaussian(key, f"relate:{target}")
-    cols = [s.value for s in sources] + [y, g]
     names = [f"v{i}" for i in range(k + 2)]
     staged = df.withColumn("_in_set", complete)
-    for n, c in zip(names, cols):
+    for n, c in zip(names, [s.value for s in sources] + [y]):
         staged = staged.withColumn(n, F.when(F.col("_in_set"), c))
-    aggs = [F.count_if(F.col("_in_set")).alias("n")]
-    aggs += [F.avg(n).alias(f"m_{n}") for n in names]
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            aggs.append(F.covar_samp(a, b).alias(f"c_{a}_{b}"))
-    moments = staged.agg(*aggs).collect()[0].asDict()
-    n_rows = moments["n"]
-    if n_rows < 3:
+    moments = _moments(staged, names[: k + 1])
+    if moments["n"] < 3:
         return df
-    m = len(names)
-    cov = np.zeros((m, m))
-    for i, a in enumerate(names):
-        for j in range(i, m):
-            v = moments[f"c_{a}_{names[j]}"]
-            cov[i, j] = cov[j, i] = float("nan") if v is None else v
-    sd = np.sqrt(np.diag(cov))
+    mean, sd, corr = _correlations(moments, names[: k + 1])
     if not np.all(sd[:k] > 0):
         raise SpecError(target, ["constant_source"])
-    corr = cov / np.outer(sd, sd)
     R = corr[:k, :k]
     rho = np.array([s.strength for s in sources])
     try:
@@ -115,36 +99,62 @@ def relate(
     explained_rho = float(rho @ a)
     if explained_rho > 1.0 + 1e-12:
         raise SpecError(target, ["infeasible"])
-    y_index = k
-    if sd[k] > 0:
-        r = corr[:k, k]
-        b = Rinv @ r
-        left = 1.0 - float(r @ b)
-    else:
-        left = 0.0
+    residual_of = names[k]
+    left = 1.0 - float(corr[:k, k] @ Rinv @ corr[:k, k]) if sd[k] > 0 else 0.0
+    b = Rinv @ corr[:k, k] if sd[k] > 0 else np.zeros(k)
     if left <= DEGENERATE:
-        y_index = k + 1
-        r = corr[:k, k + 1]
-        b = Rinv @ r
-        left = 1.0 - float(r @ b)
+        # The sources explain the target fully: a keyed Gaussian supplies the part
+        # of the new target that is independent of them (one more moments pass).
+        residual_of = names[k + 1]
+        staged = staged.withColumn(residual_of, F.when(F.col("_in_set"), draws.gaussian(key, f"relate:{target}")))
+        g_moments = _moments(staged, names[:k] + [residual_of])
+        g_mean, g_sd, g_corr = _correlations(g_moments, names[:k] + [residual_of])
+        b = Rinv @ g_corr[:k, k]
+        left = 1.0 - float(g_corr[:k, k] @ b)
         if left <= DEGENERATE:
             raise SpecError(target, ["degenerate_target"])
-    mean_y, sd_y = moments[f"m_{names[k]}"], sd[k]
-    if not sd_y > 0:
-        sd_y = 0.0
-
-    def std(i: int) -> Column:
-        return (F.col(names[i]) - F.lit(float(moments[f"m_{names[i]}"]))) / F.lit(float(sd[i]))
-
-    fitted = sum((F.lit(float(b[j])) * std(j) for j in range(k)), F.lit(0.0))
-    e = (std(y_index) - fitted) / F.lit(math.sqrt(left))
-    new_std = sum((F.lit(float(a[j])) * std(j) for j in range(k)), F.lit(0.0))
+        mean = np.append(mean, g_mean[k])
+        sd = np.append(sd, g_sd[k])
+    index = {n: i for i, n in enumerate(names[: len(mean)])}
+    mean_y, sd_y = float(mean[k]), float(sd[k]) if sd[k] > 0 else 0.0
+
+    def std(name: str) -> Column:
+        i = index[name]
+        return (F.col(name) - F.lit(float(mean[i]))) / F.lit(float(sd[i]))
+
+    fitted = sum((F.lit(float(b[j])) * std(names[j]) for j in range(k)), F.lit(0.0))
+    e = (std(residual_of) - fitted) / F.lit(math.sqrt(left))
+    new_std = sum((F.lit(float(a[j])) * std(names[j]) for j in range(k)), F.lit(0.0))
     new_std = new_std + F.lit(math.sqrt(max(0.0, 1.0 - explained_rho))) * e
     new_value = F.lit(float(mean_y)) + F.lit(float(sd_y)) * new_std
     out = staged.withColumn(target, F.when(F.col("_in_set"), new_value).otherwise(F.col(target)))
     return out.drop("_in_set", *names)
 
 
+def _moments(staged: DataFrame, names: list[str]) -> dict:
+    """Count, means and pairwise sample covariances of ``names`` over the set, in one pass."""
+    aggs = [F.count_if(F.col("_in_set")).alias("n")]
+    aggs += [F.avg(n).alias(f"m_{n}") for n in names]
+    for i, a in enumerate(names):
+        for b in names[i:]:
+            aggs.append(F.covar_samp(a, b).alias(f"c_{a}_{b}"))
+    return staged.agg(*aggs).collect()[0].asDict()
+
+
+def _correlations(moments: dict, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    m = len(names)
+    cov = np.zeros((m, m))
+    for i, a in enumerate(names):
+        for j in range(i, m):
+            v = moments[f"c_{a}_{names[j]}"]
+            cov[i, j] = cov[j, i] = float("nan") if v is None else v
+    sd = np.sqrt(np.diag(cov))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        corr = cov / np.outer(sd, sd)
+    mean = np.array([float(moments[f"m_{n}"] or 0.0) for n in names])
+    return mean, sd, corr
+
+
 def source_column(spec: TableSpec, rel: Relationship) -> Column:
     """The source of a spec relationship as a numeric column (categoricals scored)."""
     from ..specs import Categorical

@@ -11,10 +11,10 @@ import json
 import secrets
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.draws import Draws
+from ..functions.draws import FAST, Draws
 from ..operators import generate as gen
 from ..operators import perturb, profile, relate, trend
 from ..session import job_dir, resolve_path
@@ -45,7 +45,7 @@ def _long_family(spark: SparkSession, tables_dir: str, family: str) -> DataFrame
         (spec_name, row["field"], build_field(row).dist)
         for spec_name, row in catalog.valid_fields(family)
     ]
-    return gen.generate_long(spark, fields, N_PER_FIELD, Draws(SEED))
+    return gen.generate_long(spark, fields, N_PER_FIELD, Draws(SEED, FAST))
 
 
 def gen_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def gen_categorical_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = next(r for r in catalog.field_rows[TYPED_SPEC] if r["field"] == TYPED_FIELD)
     field = build_field(row, typed_labels=True)
     spec = TableSpec(TYPED_SPEC, (field,))
-    return gen.generate(spark, spec, N_PER_FIELD, Draws(SEED))
+    return gen.generate(spark, spec, N_PER_FIELD, Draws(SEED, FAST))
 
 
 def resolve_seed(base_seed: int | None) -> int:
@@ -103,7 +103,7 @@ def resolve_seed(base_seed: int | None) -> int:
 def run_table(spark: SparkSession, catalog: SpecCatalog, run: RunConfig, seed: int) -> DataFrame:
     """Generate the table of one run (no trends, relationships or steps)."""
     spec = catalog.table_spec(run.spec_name)
-    return gen.generate(spark, spec, run.num_records, Draws(seed))
+    return gen.generate(spark, spec, run.num_records, Draws(seed, FAST))
 
 
 def gen_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def spec_run_frame(
     if problems:
         raise SpecError(run.run_id, problems)
     spec = catalog.table_spec(run.spec_name)
-    draws = Draws(seed)
+    draws = Draws(seed, FAST)
     df = gen.generate(spark, spec, run.num_records, draws)
     for t in spec.trends:
         df = trend.linear_trend(df, t.field, t.base_value, t.yearly_increase, t.time_field, t.anchor_year)
@@ -175,7 +175,11 @@ def spec_run_frame(
 
 
 def execute_run(spark: SparkSession, catalog: SpecCatalog, run_id: str, out_root: str) -> tuple[RunOutcome, DataFrame | None]:
-    """Validate, generate, profile and write one run. Invalid runs write nothing."""
+    """Validate, generate, profile and write one run. Invalid runs write nothing.
+
+    The profile of every numeric field is observed while the rows are written,
+    so the run makes one pass over its rows.
+    """
     run = catalog.runs[run_id]
     problems = catalog.run_problems(run_id)
     if problems:
@@ -183,13 +187,17 @@ def execute_run(spark: SparkSession, catalog: SpecCatalog, run_id: str, out_root
     seed = resolve_seed(run.base_seed)
     df = spec_run_frame(spark, catalog, run, seed)
     path = resolve_path(out_root, run.output_path)
-    files.write_table(df, path, run.output_format, run.partitions)
-    written = files.read_table(spark, path, run.output_format, df.schema)
     spec = catalog.table_spec(run.spec_name)
     numeric = [f.name for f in spec.fields if not isinstance(f.dist, Categorical)]
-    prof = profile.profile(written, numeric) if numeric else None
-    if prof is not None:
-        prof.coalesce(1).write.mode("overwrite").parquet(f"{path}_profile")
+    observation = Observation(f"profile:{run_id}")
+    observed = df.observe(observation, *profile.profile_aggregates(numeric)) if numeric else df
+    files.write_table(observed, path, run.output_format, run.partitions)
+    if numeric:
+        rows = profile.profile_rows(observation.get, numeric)
+        spark.createDataFrame(rows, profile.PROFILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{path}_profile"
+        )
+    written = files.read_table(spark, path, run.output_format, df.schema)
     outcome = RunOutcome(
         run_id, "written", run.num_records, run.output_format,
         files.data_files(spark, path), seed, [], path,
@@ -230,7 +238,7 @@ def relate_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = SpecCatalog.load(spark, tables_dir)
     run = catalog.runs[DEMO_RUN]
     spec = catalog.table_spec(run.spec_name)
-    draws = Draws(resolve_seed(run.base_seed))
+    draws = Draws(resolve_seed(run.base_seed), FAST)
     df = gen.generate(spark, spec, run.num_records, draws)
     return relate.relate_all(df, spec, "id", draws)
 

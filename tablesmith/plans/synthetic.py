@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.draws import Draws
+from ..functions.draws import FAST, Draws
 from ..operators import metadata, profile
 from ..session import job_dir, table
 from ..specs import SpecCatalog
@@ -67,7 +67,7 @@ def metadata_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels by the fitted weights."""
     root = job_dir(spark, "metadata_generate")
     meta = _write_meta(spark, fit_graduates(spark, tables_dir), root)
-    syn = metadata.synthesize(spark, meta, ROWS, NUMERIC, CATEGORICAL, Draws(SEED), column_order=OUTPUT_ORDER)
+    syn = metadata.synthesize(spark, meta, ROWS, NUMERIC, CATEGORICAL, Draws(SEED, FAST), column_order=OUTPUT_ORDER)
     syn.write.mode("overwrite").parquet(f"{root}/synthetic")
     return spark.read.parquet(f"{root}/synthetic")
 
@@ -79,7 +79,7 @@ def correlated_synthetic(spark: SparkSession, tables_dir: str, root: str) -> Dat
     meta = _write_meta(spark, metadata.fit(g, NUMERIC, CATEGORICAL), root,
                        {"columns": NUMERIC, "correlation": corr.tolist()})
     return metadata.synthesize(
-        spark, meta, ROWS, NUMERIC, CATEGORICAL, Draws(SEED), latent=latent, column_order=OUTPUT_ORDER
+        spark, meta, ROWS, NUMERIC, CATEGORICAL, Draws(SEED, FAST), latent=latent, column_order=OUTPUT_ORDER
     )
 
 
@@ -130,7 +130,7 @@ def metadata_generate_calibrated(spark: SparkSession, tables_dir: str) -> DataFr
          "target": target.tolist(), "latent": latent.tolist(), "unreachable": unreachable},
     )
     syn = metadata.synthesize(
-        spark, meta, ROWS, NUMERIC, CATEGORICAL, Draws(SEED),
+        spark, meta, ROWS, NUMERIC, CATEGORICAL, Draws(SEED, FAST),
         marginals=dict(zip(NUMERIC, margins)), latent=latent, column_order=OUTPUT_ORDER,
     )
     syn.write.mode("overwrite").parquet(f"{root}/synthetic")
@@ -211,7 +211,7 @@ def metadata_generate_multi_table(spark: SparkSession, tables_dir: str) -> DataF
         meta.write.mode("overwrite").parquet(f"{root}/{t.name}/metadata")
         meta = spark.read.parquet(f"{root}/{t.name}/metadata")
         latent = metadata.nearest_correlation(metadata.complete_correlations(real, t.numeric))
-        syn = metadata.synthesize(spark, meta, rows, t.numeric, t.categorical, Draws(SEED),
+        syn = metadata.synthesize(spark, meta, rows, t.numeric, t.categorical, Draws(SEED, FAST),
                                   latent=latent, table_tag=t.name)
         syn.write.mode("overwrite").parquet(f"{root}/{t.name}/synthetic")
         syn = spark.read.parquet(f"{root}/{t.name}/synthetic")

@@ -29,6 +29,10 @@ META_SCHEMA = (
     "stddev double, min double, max double, weight double"
 )
 LABEL_BUCKETS = 4096
+# Labels are laid out on [0, 1) in (hash group, label) order. The number of
+# groups is fixed, not taken from the cluster, so that the same seed draws
+# the same labels anywhere.
+LABEL_GROUPS = 64
 
 
 def fit(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
@@ -185,27 +189,58 @@ def latent_correlation(a: Marginal, b: Marginal, target: float) -> tuple[float,
     return rho, output_correlation(a, b, rho)
 
 
+def label_intervals(labels: DataFrame, groups: int = LABEL_GROUPS) -> DataFrame:
+    """``label``, ``lo``, ``hi``: consecutive intervals of [0, 1), each as wide as
+    the label's share of the total positive weight.
+
+    The running sum is computed per hash group of labels, in parallel, and
+    offset by the totals of the earlier groups (one row per group). A label's
+    lower bound is the same double as its predecessor's upper bound, the first
+    is 0 and the last is exactly 1, so every draw falls in exactly one interval.
+    """
+    staged = labels.select("label", F.col("weight").cast("double").alias("w")).withColumn(
+        "_g", F.pmod(F.xxhash64("label"), F.lit(groups))
+    )
+    inside = Window.partitionBy("_g").orderBy("label")
+    running = staged.withColumn(
+        "_run", F.sum("w").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    totals = running.groupBy("_g").agg(F.max("_run").alias("_gt"))
+    by_group = Window.orderBy("_g")
+    carry = totals.select(
+        "_g", "_gt",
+        F.coalesce(F.sum("_gt").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_c"),
+        F.sum("_gt").over(Window.partitionBy()).alias("_t"),
+        F.max("_g").over(Window.partitionBy()).alias("_last"),
+    ).withColumn("_prev_end", F.lag(F.col("_c") + F.col("_gt")).over(by_group))
+    joined = running.join(F.broadcast(carry), "_g")
+    hi = F.when((F.col("_g") == F.col("_last")) & (F.col("_run") == F.col("_gt")), F.lit(1.0)).otherwise(
+        (F.col("_c") + F.col("_run")) / F.col("_t")
+    )
+    with_hi = joined.withColumn("hi", hi)
+    lo = F.coalesce(
+        F.lag("hi").over(inside),
+        F.coalesce(F.col("_prev_end") / F.col("_t"), F.lit(0.0)),
+    )
+    return with_hi.select("label", lo.alias("lo"), "hi")
+
+
 def sample_labels(
-    rows: DataFrame, u: Column, labels: DataFrame, out: str, buckets: int = LABEL_BUCKETS
+    rows: DataFrame, u: Column, labels: DataFrame, out: str, buckets: int | None = None
 ) -> DataFrame:
     """Add ``out``: a label drawn with probability proportional to its weight.
 
     ``labels`` has columns ``label`` and ``weight``. Each row matches exactly
-    one interval: the cumulative bounds are shared between neighbours and the
-    last one is exactly 1.
+    one interval of :func:`label_intervals`. The join grid has at least twice
+    as many buckets as labels, so a bucket holds about two intervals however
+    many labels there are; the grid changes the cost of the join, not the
+    label drawn.
     """
-    ordered = Window.orderBy("label").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy()
     positive = labels.where(F.col("weight") > 0)
-    cum = positive.select(
-        "label", (F.sum("weight").over(ordered) / F.sum("weight").over(whole)).alias("hi")
-    )
-    last = Window.orderBy("label")
-    cum = cum.select(
-        "label",
-        F.coalesce(F.lag("hi").over(last), F.lit(0.0)).alias("lo"),
-        F.when(F.lead("hi").over(last).isNull(), F.lit(1.0)).otherwise(F.col("hi")).alias("hi"),
-    )
+    if buckets is None:
+        n = positive.count()
+        buckets = max(LABEL_BUCKETS, 1 << max(0, 2 * n - 1).bit_length())
+    cum = label_intervals(positive)
     b = F.lit(float(buckets))
     spans = cum.select(
         "label", "lo", "hi",

@@ -58,3 +58,33 @@ def test_calibrated_generation(spark, sf001):
     got = metadata.complete_correlations(syn, synthetic.NUMERIC)
     assert np.abs(got - target).max() <= 0.03
     assert syn.columns == ["id", *synthetic.OUTPUT_ORDER]
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        [("only", 5.0)],
+        [("a", 1.0), ("b", 0.0), ("c", 3.0)],
+        [(f"label{i:04d}", float(1 + i % 7)) for i in range(500)],
+        [("tiny", 1e-12), ("huge", 1e12), ("mid", 0.5)],
+    ],
+)
+def test_label_intervals_tile_the_unit_interval(spark, weights):
+    labels = spark.createDataFrame(weights, "label string, weight double")
+    got = metadata.label_intervals(labels.where("weight > 0"), groups=8).collect()
+    positive = {k: w for k, w in weights if w > 0}
+    assert sorted(r.label for r in got) == sorted(positive)
+    spans = sorted((r.lo, r.hi) for r in got)
+    assert spans[0][0] == 0.0 and spans[-1][1] == 1.0
+    assert all(prev[1] == nxt[0] for prev, nxt in zip(spans, spans[1:]))
+    total = sum(positive.values())
+    for r in got:
+        assert r.hi - r.lo == pytest.approx(positive[r.label] / total, abs=1e-12)
+
+
+def test_sampled_labels_keep_every_row(spark):
+    labels = spark.createDataFrame([(f"l{i}", float(i + 1)) for i in range(300)], "label string, weight double")
+    rows = spark.range(1, 20_001)
+    out = metadata.sample_labels(rows, F.rand(3), labels, "label")
+    assert out.count() == 20_000 and out.select("id").distinct().count() == 20_000
+    assert out.where(F.col("label").isNull()).count() == 0

@@ -191,7 +191,10 @@ def execute_run(spark: SparkSession, catalog: SpecCatalog, run_id: str, out_root
     numeric = [f.name for f in spec.fields if not isinstance(f.dist, Categorical)]
     observation = Observation(f"profile:{run_id}")
     observed = df.observe(observation, *profile.profile_aggregates(numeric)) if numeric else df
-    files.write_table(observed, path, run.output_format, run.partitions)
+    # Fewer files than cores: generate on every core and shuffle finished rows
+    # to the writers, rather than generating in only that many tasks.
+    spread = run.partitions < spark.sparkContext.defaultParallelism
+    files.write_table(observed, path, run.output_format, run.partitions, spread=spread)
     if numeric:
         rows = profile.profile_rows(observation.get, numeric)
         spark.createDataFrame(rows, profile.PROFILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(

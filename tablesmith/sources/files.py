@@ -44,17 +44,26 @@ FORMATS = ("parquet", "csv")
 
 
 def write_table(
-    df: DataFrame, path: str, fmt: str = "parquet", partitions: int | None = 8
+    df: DataFrame, path: str, fmt: str = "parquet", partitions: int | None = 8, spread: bool = False
 ) -> None:
     """Replace ``path`` with ``df`` in at most ``partitions`` files.
 
-    ``coalesce`` only lowers the partition count and moves no rows through a
-    shuffle; ``partitions=None`` keeps the input's own parallelism, which suits
-    large outputs.
+    By default ``coalesce`` lowers the partition count and moves no rows
+    through a shuffle, but it also runs the whole input plan in only
+    ``partitions`` tasks. ``spread=True`` keeps the input plan on all its
+    partitions and moves finished rows to the ``partitions`` writers through
+    a shuffle: the better choice when computing rows costs more than moving
+    them, as in generation. ``partitions=None`` keeps the input's own
+    parallelism, which suits large outputs.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}")
-    out = df.coalesce(partitions) if partitions else df
+    if not partitions:
+        out = df
+    elif spread:
+        out = df.repartition(partitions)
+    else:
+        out = df.coalesce(partitions)
     writer = out.write.mode("overwrite")
     if fmt == "parquet":
         writer.parquet(path)

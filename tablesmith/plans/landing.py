@@ -77,17 +77,19 @@ def merge_candidates(graduate_rows: DataFrame, landed_good: DataFrame) -> DataFr
 def merge_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record per student over graduates and the good landed rows.
 
-    The keyed table is first loaded with the graduates records, then the
-    landed rows are upserted into it; bad landed lines go to the quarantine.
+    Bad landed lines go to the quarantine. The graduates records and the good
+    landed rows are merged into the keyed table in one pass: the latest row
+    per student over both wins, exactly as if the landed rows were upserted
+    into a table loaded with the graduates records.
     """
     root = job_dir(spark, "landing_merge")
     raw = lines(spark, tables_dir)
-    parsed = landing.parse_csv(raw).unionByName(landing.json_lines(raw), allowMissingColumns=True)
+    parsed = landing.parse_csv(raw).unionByName(landing.json_lines(raw), allowMissingColumns=True).persist()
     landing.quarantine_rows(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
     g, lnd = merge_candidates(grad_jobs.graduates(spark, tables_dir), landing.good_rows(parsed))
     state = KeyedTable(spark, f"{root}/current", "student_ref", MERGE_ORDER)
-    state.merge(g, version=0)
-    state.merge(lnd, version=1)
+    state.merge(g.unionByName(lnd), version=0)
+    parsed.unpersist()
     return state.read().select(*MERGED_COLUMNS)
 
 

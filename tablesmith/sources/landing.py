@@ -100,6 +100,17 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     return data
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with every column computed once per row.
+
+    Parsed columns are long expressions over the line. A filter on one of them
+    (such as ``reason``) would be pushed below their projection and repeat the
+    parse inside the filter; passing the row through a generator stops that,
+    so later filters test plain columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _csv_values(data: DataFrame) -> DataFrame:
     """Typed values and per-line checks of CSV data lines."""
     out = data
@@ -118,9 +129,9 @@ def _csv_values(data: DataFrame) -> DataFrame:
         .when(bad_number, "bad_number")
         .when(F.col("student_ref").isNull(), "missing_student_ref")
     )
-    return out.withColumn("_bad_number", bad_number).withColumn(
+    return settled(out.withColumn("_bad_number", bad_number).withColumn(
         "reason", F.when(~F.col("skipped") | F.col("bad_header"), reason)
-    )
+    ))
 
 
 def parse_csv(lines: DataFrame) -> DataFrame:
@@ -155,9 +166,9 @@ def json_lines(lines: DataFrame) -> DataFrame:
         .when(wrong, "wrong_type")
         .when(F.col("student_ref").isNull() | (F.col("student_ref") == ""), "missing_student_ref")
     )
-    return out.withColumn("_not_object", ~is_object).withColumn("_wrong", wrong).withColumn(
+    return settled(out.withColumn("_not_object", ~is_object).withColumn("_wrong", wrong).withColumn(
         "reason", F.when(~F.col("skipped"), reason)
-    )
+    ))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

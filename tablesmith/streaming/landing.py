@@ -39,14 +39,13 @@ class LandingIngest:
         seen = self._seen_before(batch_id)
         if seen is not None:
             lines = lines.join(seen, "file_name", "left_anti")
-        lines = lines.persist()
         csv = landing.parse_csv(lines)
         js = landing.json_lines(lines)
-        parsed = csv.unionByName(js, allowMissingColumns=True)
+        parsed = csv.unionByName(js, allowMissingColumns=True).persist()
         landing.good_rows(parsed).write.mode("overwrite").parquet(f"{self.good_path}/batch={batch_id}")
         landing.quarantine_rows(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{self.root}/files/batch={batch_id}")
-        lines.unpersist()
+        parsed.unpersist()
 
     def good_rows(self) -> DataFrame:
         return self.spark.read.parquet(self.good_path).drop("batch").select(*landing.GOOD_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_decimal
+from ..operators.settle import settled
 
 NUMERIC_KEYS = ["age", "gpa", "salary", "graduation_year"]
 TEXT_KEYS = ["major", "university"]
@@ -93,7 +94,7 @@ def parse_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
         num(pf["graduation_year"]).alias("graduation_year"),
         F.when(good_upsert & v2, F.col("_a")["currency"]).alias("currency"),
     )
-    return out
+    return settled(out)
 
 
 def payload_keys(events: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_decimal
+from ..operators.settle import settled
 
 COLUMNS = ["student_ref", "age", "gpa", "salary", "major", "university", "graduation_year"]
 NUMERIC = ["age", "gpa", "salary", "graduation_year"]
@@ -100,17 +101,6 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     return data
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` with every column computed once per row.
-
-    Parsed columns are long expressions over the line. A filter on one of them
-    (such as ``reason``) would be pushed below their projection and repeat the
-    parse inside the filter; passing the row through a generator stops that,
-    so later filters test plain columns.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def _csv_values(data: DataFrame) -> DataFrame:
     """Typed values and per-line checks of CSV data lines."""
     out = data

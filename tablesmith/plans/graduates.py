@@ -278,6 +278,62 @@ def perturbation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+DRIFT_SCHEMA = (
+    "field string, rows long, count_before long, count_after long, mean_before double, mean_after double, "
+    "mean_shift double, stddev_before double, stddev_after double, stddev_ratio double, "
+    "median_before double, median_after double, min_before double, min_after double, "
+    "max_before double, max_after double, changed long, changed_share double"
+)
+
+
+def perturbation_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the panel spec's perturbation steps do to each numeric column of graduates.
+
+    Per column: counts, mean, sample deviation, approximate median, bounds before
+    and after all steps, the mean shift, the deviation ratio and how many rows
+    changed value. The original values ride along as extra columns of the same
+    projection, so one scan and one aggregate give both sides.
+    """
+    catalog = SpecCatalog.load(spark, tables_dir)
+    trends = {t.field: t for t in catalog.trends.get(PANEL, [])}
+    g = graduates(spark, tables_dir).select(
+        "record_id", *NUMERIC, *[F.col(c).alias(f"_was_{c}") for c in NUMERIC]
+    )
+    after = perturb.apply_steps(g, catalog.steps[PANEL], "record_id", Draws(SEED), trends)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(NUMERIC):
+        b, a = F.col(f"_was_{c}").cast("double"), F.col(c).cast("double")
+        aggs += [
+            F.count(b).alias(f"nb{i}"), F.count(a).alias(f"na{i}"),
+            F.avg(b).alias(f"mb{i}"), F.avg(a).alias(f"ma{i}"),
+            F.stddev_samp(b).alias(f"sb{i}"), F.stddev_samp(a).alias(f"sa{i}"),
+            F.percentile_approx(b, 0.5, 10000).alias(f"qb{i}"), F.percentile_approx(a, 0.5, 10000).alias(f"qa{i}"),
+            F.min(b).alias(f"lb{i}"), F.min(a).alias(f"la{i}"),
+            F.max(b).alias(f"hb{i}"), F.max(a).alias(f"ha{i}"),
+            F.count_if(~b.eqNullSafe(a)).alias(f"ch{i}"),
+        ]
+    stats = after.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(c).alias("field"), F.col("rows"),
+            F.col(f"nb{i}").alias("count_before"), F.col(f"na{i}").alias("count_after"),
+            F.col(f"mb{i}").alias("mean_before"), F.col(f"ma{i}").alias("mean_after"),
+            (F.col(f"ma{i}") - F.col(f"mb{i}")).alias("mean_shift"),
+            F.col(f"sb{i}").alias("stddev_before"), F.col(f"sa{i}").alias("stddev_after"),
+            F.try_divide(F.col(f"sa{i}"), F.col(f"sb{i}")).alias("stddev_ratio"),
+            F.col(f"qb{i}").alias("median_before"), F.col(f"qa{i}").alias("median_after"),
+            F.col(f"lb{i}").alias("min_before"), F.col(f"la{i}").alias("min_after"),
+            F.col(f"hb{i}").alias("max_before"), F.col(f"ha{i}").alias("max_after"),
+            F.col(f"ch{i}").cast("long").alias("changed"),
+            F.try_divide(F.col(f"ch{i}"), F.col("rows")).alias("changed_share"),
+        )
+        for i, c in enumerate(NUMERIC)
+    ]
+    return stats.select(F.inline(F.array(*rows))).select(
+        *[F.col(f.split()[0]).cast(f.split()[1]) for f in DRIFT_SCHEMA.split(", ")]
+    )
+
+
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric profile of graduates with approximate distinct counts."""
     return profile.profile(graduates(spark, tables_dir), NUMERIC, exact=False)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.draws import Draws
-from ..operators import anomalies, current, labels, noise, perturb, profile, relate, trend
+from ..operators import anomalies, current, detect, labels, noise, perturb, profile, relate, trend
 from ..session import job_dir, table
 from ..sources import files
 from ..specs import SpecCatalog
@@ -334,6 +334,25 @@ def perturbation_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def anomaly_detectability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a per-university robust z-score finds the salary spikes and dips of
+    the panel spec's anomaly step.
+
+    The step is applied to the real salaries; a row is a true hit when its value
+    changed, a spike when it grew in size. The detector scores the perturbed
+    salaries by the modified z-score of their log within the university as
+    stored and flags scores beyond 3.5. Reported for all hits, spikes and dips.
+    """
+    step = _panel_step(spark, tables_dir, 4)
+    g = graduates(spark, tables_dir).select("record_id", "university", "salary")
+    both = perturb.apply_step(g.withColumn("before", F.col("salary")), step, "record_id", Draws(SEED))
+    scored = detect.robust_scores(both, "salary", "university")
+    old, new = F.col("before"), F.col("salary")
+    hit = old.isNotNull() & (new != old)
+    up = F.abs(new) > F.abs(old)
+    return detect.detection_report(scored, hit, up, F.col("score"))
+
+
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric profile of graduates with approximate distinct counts."""
     return profile.profile(graduates(spark, tables_dir), NUMERIC, exact=False)

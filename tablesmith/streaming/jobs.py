@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import Draws
 from ..operators.keyed import KeyedTable
+from ..plans.intake import INTAKE_PAYLOAD_PARSE_SQL
 from . import intake as intake_stream
 from .landing import LandingIngest
 from .perturb import perturb_values
@@ -94,3 +95,27 @@ FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY arrival_time
       FROM intake_events)
 WHERE rn = 1
 """
+
+# Valid upserts with salary times a uniform factor on [0.95, 1.05], then spikes
+# and dips (times 3 or 0.3) at 1%, all drawn from MD5 keyed on message_id.
+INTAKE_STREAM_PERTURB_SQL = (
+    "WITH parsed AS (" + INTAKE_PAYLOAD_PARSE_SQL + """),
+d AS (
+  SELECT *,
+         ((('0x' || substr(md5('42|noise:salary|' || message_id::varchar), 1, 13))::bigint)::double + 0.5::double)
+           / 4503599627370496::double AS u,
+         ((('0x' || substr(md5('42|anomaly:salary|' || message_id::varchar), 1, 13))::bigint)::double + 0.5::double)
+           / 4503599627370496::double AS hit,
+         ((('0x' || substr(md5('42|anomaly:salary|' || message_id::varchar), 14, 13))::bigint)::double + 0.5::double)
+           / 4503599627370496::double AS side
+  FROM parsed
+  WHERE valid AND op = 'upsert')
+SELECT topic_partition, "offset", message_id, event_time, student_ref, age, gpa,
+       CASE WHEN hit < 0.01::double
+            THEN salary * (1.0::double + (u - 0.5::double) * 0.1::double)
+                 * CASE WHEN side < 0.5::double THEN 3.0::double ELSE 0.3::double END
+            ELSE salary * (1.0::double + (u - 0.5::double) * 0.1::double) END AS salary,
+       major, university, graduation_year
+FROM d
+"""
+)

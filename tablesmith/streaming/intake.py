@@ -5,8 +5,8 @@
 - ``hourly_salary_profile``: tumbling one-hour event-time windows of valid
   upserts, emitted once the watermark (two hours behind the latest event time)
   has passed them.
-- ``perturbed_upserts``: valid upserts with noise and anomalies on salary,
-  keyed on message_id so retries get the same values.
+- ``perturbed_upserts`` / ``split_perturbed``: valid upserts with noise and
+  anomalies on salary, keyed on message_id so retries get the same values.
 - ``merge_batch``: the per-batch merge into the keyed current-state table.
 """
 
@@ -96,11 +96,10 @@ def hourly_salary_profile(events: DataFrame, lateness: str = "2 hours") -> DataF
     )
 
 
-def perturbed_upserts(
-    events: DataFrame, draws: Draws, noise_level: float = 0.1, fraction: float = 0.01
+def split_perturbed(
+    parsed: DataFrame, draws: Draws, noise_level: float = 0.1, fraction: float = 0.01
 ) -> tuple[DataFrame, DataFrame]:
-    """(valid upserts with perturbed salary, invalid events with their error)."""
-    parsed = intake.parse_events(events)
+    """(valid upserts with perturbed salary, invalid events with their error) of parsed events."""
     good = parsed.where(F.col("valid") & (F.col("op") == "upsert"))
     perturbed = perturb_values(good, "salary", "message_id", draws, noise_level, fraction, "spike_dip")
     bad = parsed.where(~F.col("valid")).select("topic_partition", "offset", "message_id", "event_time",
@@ -108,6 +107,13 @@ def perturbed_upserts(
     return perturbed.select(*PERTURBED_COLUMNS), bad
 
 
+def perturbed_upserts(
+    events: DataFrame, draws: Draws, noise_level: float = 0.1, fraction: float = 0.01
+) -> tuple[DataFrame, DataFrame]:
+    """(valid upserts with perturbed salary, invalid events with their error)."""
+    return split_perturbed(intake.parse_events(events), draws, noise_level, fraction)
+
+
 def merge_batch(
     batch: DataFrame, batch_id: int, state: KeyedTable, quarantine_path: str, order: list[str]
 ) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.draws import Draws
 from ..operators.keyed import KeyedTable
 from ..plans.intake import INTAKE_PAYLOAD_PARSE_SQL
+from ..sources import intake
 from . import intake as intake_stream
 from .landing import LandingIngest
 from .perturb import perturb_values
@@ -40,11 +41,22 @@ def windowed_profile(spark: SparkSession, events: DataFrame, root: str) -> DataF
 
 
 def perturb_intake(spark: SparkSession, events: DataFrame, root: str, draws: Draws) -> DataFrame:
-    """Perturbed valid upserts appended to a table; invalid events to a quarantine table."""
-    good, bad = intake_stream.perturbed_upserts(events, draws)
-    run_to_files(good, f"{root}/out", f"{root}/checkpoint/out")
-    run_to_files(bad, f"{root}/quarantine", f"{root}/checkpoint/quarantine")
-    return spark.read.parquet(f"{root}/out")
+    """Perturbed valid upserts appended to a table; invalid events to a quarantine table.
+
+    One query parses each micro-batch once and writes both outputs into that
+    batch's own folders, so a restarted batch overwrites what it wrote before.
+    """
+    out, quarantine = f"{root}/out", f"{root}/quarantine"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = intake.parse_events(batch).persist()
+        good, bad = intake_stream.split_perturbed(parsed, draws)
+        good.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        parsed.unpersist()
+
+    run_each_batch(events, handle, f"{root}/checkpoint")
+    return spark.read.parquet(out).select(*intake_stream.PERTURBED_COLUMNS)
 
 
 def merge_intake(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:

@@ -112,3 +112,23 @@ def test_windowed_profile_counts_on_time_events(spark, scratch):
     out = jobs.windowed_profile(spark, read_stream(spark, INTAKE, src), f"{scratch}/job")
     assert out.agg(F.sum("events")).first()[0] == 40
     assert out.where("events != 3 and events != 1").count() == 0
+
+
+def test_intake_perturbation_stream_equals_batch_across_restarts(spark, scratch):
+    from tablesmith.streaming import intake as intake_stream
+
+    # Made-up change events: upserts, deletes, retries and one payload that is not JSON.
+    rows = intake_rows()
+    rows.append((500, 0, 500, rows[-1][3], rows[-1][4], "S-0", "upsert", 1, "{not json"))
+    src = f"{scratch}/intake"
+    append(spark, rows[:25], INTAKE, src)
+    jobs.perturb_intake(spark, read_stream(spark, INTAKE, src), f"{scratch}/job", Draws(42))
+    append(spark, rows[25:50], INTAKE, src)
+    append(spark, rows[50:], INTAKE, src)
+    out = jobs.perturb_intake(spark, read_stream(spark, INTAKE, src), f"{scratch}/job", Draws(42))
+    good, bad = intake_stream.perturbed_upserts(spark.createDataFrame(rows, INTAKE), Draws(42))
+    assert out.count() == good.count()
+    assert out.exceptAll(good).count() == 0 and good.exceptAll(out).count() == 0
+    quarantined = spark.read.parquet(f"{scratch}/job/quarantine").drop("batch")
+    assert quarantined.exceptAll(bad).count() == 0 and bad.exceptAll(quarantined).count() == 0
+    assert bad.count() >= 1

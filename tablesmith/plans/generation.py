@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import FAST, Draws
 from ..operators import generate as gen
-from ..operators import perturb, profile, relate, trend
+from ..operators import anomalies, noise, perturb, profile, relate, trend
 from ..session import job_dir, resolve_path
 from ..sources import files
 from ..specs import (
@@ -37,6 +37,10 @@ SEED = 42
 N_PER_FIELD = 100_000
 TYPED_SPEC, TYPED_FIELD = "typed_labels", "cohort"
 DEMO_RUN = "run-a1"
+# The demo chain perturbs salary and gpa: noise at this share of the run's
+# noise level, and anomalies by this rule at the run's anomaly fraction.
+DEMO_NOISE_SHARE = {"salary": 1.0, "gpa": 0.5}
+DEMO_ANOMALY_RULES = {"salary": "spike_dip", "gpa": "threshold"}
 
 
 def _long_family(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
@@ -174,6 +178,31 @@ def spec_run_frame(
     return perturb.apply_steps(df, spec.steps, "id", draws, trends)
 
 
+def numeric_fields(spec: TableSpec) -> list[str]:
+    return [f.name for f in spec.fields if not isinstance(f.dist, Categorical)]
+
+
+def write_profiled(
+    spark: SparkSession, df: DataFrame, path: str, run: RunConfig, numeric: list[str], profile_path: str
+) -> None:
+    """Write ``df`` as the run asks and its numeric profile to ``profile_path``.
+
+    The profile is observed while the rows are written, so the rows are
+    computed once. A run asking for fewer files than cores generates on every
+    core and shuffles finished rows to the writers, rather than generating in
+    only that many tasks.
+    """
+    observation = Observation(f"profile:{run.run_id}:{path}")
+    observed = df.observe(observation, *profile.profile_aggregates(numeric)) if numeric else df
+    spread = run.partitions < spark.sparkContext.defaultParallelism
+    files.write_table(observed, path, run.output_format, run.partitions, spread=spread)
+    if numeric:
+        rows = profile.profile_rows(observation.get, numeric)
+        spark.createDataFrame(rows, profile.PROFILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            profile_path
+        )
+
+
 def execute_run(spark: SparkSession, catalog: SpecCatalog, run_id: str, out_root: str) -> tuple[RunOutcome, DataFrame | None]:
     """Validate, generate, profile and write one run. Invalid runs write nothing.
 
@@ -188,18 +217,7 @@ def execute_run(spark: SparkSession, catalog: SpecCatalog, run_id: str, out_root
     df = spec_run_frame(spark, catalog, run, seed)
     path = resolve_path(out_root, run.output_path)
     spec = catalog.table_spec(run.spec_name)
-    numeric = [f.name for f in spec.fields if not isinstance(f.dist, Categorical)]
-    observation = Observation(f"profile:{run_id}")
-    observed = df.observe(observation, *profile.profile_aggregates(numeric)) if numeric else df
-    # Fewer files than cores: generate on every core and shuffle finished rows
-    # to the writers, rather than generating in only that many tasks.
-    spread = run.partitions < spark.sparkContext.defaultParallelism
-    files.write_table(observed, path, run.output_format, run.partitions, spread=spread)
-    if numeric:
-        rows = profile.profile_rows(observation.get, numeric)
-        spark.createDataFrame(rows, profile.PROFILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{path}_profile"
-        )
+    write_profiled(spark, df, path, run, numeric_fields(spec), f"{path}_profile")
     written = files.read_table(spark, path, run.output_format, df.schema)
     outcome = RunOutcome(
         run_id, "written", run.num_records, run.output_format,
@@ -249,3 +267,38 @@ def relate_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def family_columns(spec: TableSpec) -> dict[str, str]:
     kinds = {Uniform: "uniform", Normal: "normal", LogNormal: "lognormal", Categorical: "categorical"}
     return {f.name: kinds[type(f.dist)] for f in spec.fields}
+
+
+def demo_chain(df: DataFrame, spec: TableSpec, run: RunConfig, draws: Draws) -> DataFrame:
+    """Trends of the spec, then noise and anomalies on salary and gpa by the run's
+    noise level and anomaly fraction. Relationships are not applied."""
+    for t in spec.trends:
+        df = trend.linear_trend(df, t.field, t.base_value, t.yearly_increase, t.time_field, t.anchor_year)
+    present = set(spec.field_names)
+    for field, share in DEMO_NOISE_SHARE.items():
+        if field in present:
+            df = noise.jitter(df, field, run.noise_level * share, "id", draws)
+    for field, rule in DEMO_ANOMALY_RULES.items():
+        if field in present:
+            df = anomalies.inject(df, field, run.anomaly_fraction, rule, "id", draws)
+    return df
+
+
+def pipeline_graduates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demo chain on the demo run: generate its spec's table, apply the chain,
+    write the rows as the run asks with their numeric profile, record the seed,
+    and return the rows written."""
+    catalog = SpecCatalog.load(spark, tables_dir)
+    run = catalog.runs[DEMO_RUN]
+    problems = catalog.run_problems(run.run_id)
+    if problems:
+        raise SpecError(run.run_id, problems)
+    seed = resolve_seed(run.base_seed)
+    spec = catalog.table_spec(run.spec_name)
+    draws = Draws(seed, FAST)
+    df = demo_chain(gen.generate(spark, spec, run.num_records, draws), spec, run, draws)
+    root = job_dir(spark, "pipeline_graduates")
+    path = f"{root}/rows"
+    write_profiled(spark, df, path, run, numeric_fields(spec), f"{root}/profile")
+    write_run_record(spark, root, {"run_id": run.run_id, "seed_used": seed})
+    return files.read_table(spark, path, run.output_format, df.schema)

@@ -1,6 +1,7 @@
 """Generated columns follow their laws, and the keyed draws make them reproducible
 under any partitioning, row count and set of fields."""
 
+import glob
 import math
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.draws import Draws
 from tablesmith.operators import generate as gen
+from tablesmith.operators import profile
 from tablesmith.plans import generation
 from tablesmith.specs import Categorical, FieldSpec, LogNormal, Normal, SpecCatalog, SpecError, TableSpec, Uniform
 
@@ -170,3 +172,50 @@ def test_alias_table_probabilities():
         mass[alias[i]] += (1 - prob[i]) / k
     total = sum(weights)
     assert mass == pytest.approx([w / total for w in weights])
+
+
+def test_demo_chain_bands_hits_and_profile(spark, sf001):
+    from tablesmith.session import shared_dir
+    from tablesmith.specs import SpecCatalog
+
+    catalog = SpecCatalog.load(spark, sf001)
+    run = catalog.runs[generation.DEMO_RUN]
+    spec = catalog.table_spec(run.spec_name)
+    out = generation.pipeline_graduates(spark, sf001)
+    n = run.num_records
+    assert out.columns == ["id", *spec.field_names]
+    assert out.count() == n and out.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first() == (1, n, n)
+    trends = {t.field: t for t in spec.trends}
+    frac = run.anomaly_fraction
+    for field, share in generation.DEMO_NOISE_SHARE.items():
+        t = trends[field]
+        half = run.noise_level * share / 2
+        base = F.lit(t.base_value) + F.lit(t.yearly_increase) * (F.lit(t.anchor_year) - F.col(t.time_field))
+        lo, hi = F.least(base * (1 - half), base * (1 + half)), F.greatest(base * (1 - half), base * (1 + half))
+        x = F.col(field)
+        eps = 1e-9
+
+        def within(a, b, v=x):
+            return (v >= a - eps * F.abs(a)) & (v <= b + eps * F.abs(b))
+
+        if generation.DEMO_ANOMALY_RULES[field] == "spike_dip":
+            hit = within(lo * 3, hi * 3) | within(lo * 0.3, hi * 0.3)
+        else:
+            hit = within(lo * 0.7, hi * 0.7) | within(lo * 1.5, hi * 1.5)
+        known = out.where(F.col(t.time_field).isNotNull())
+        rows = known.count()
+        bad = known.where(~within(lo, hi) & ~hit).count()
+        assert bad == 0, field
+        hits = known.where(~within(lo, hi)).count()
+        se = math.sqrt(rows * frac * (1 - frac))
+        assert abs(hits - rows * frac) <= 5 * se, (field, hits)
+    prof_dirs = glob.glob(f"{shared_dir(spark)}/tablesmith/pipeline_graduates/*/profile")
+    assert prof_dirs
+    written = {r.field: r for r in profile.profile(out, ["salary", "gpa"]).collect()}
+    stored = {r.field: r for r in spark.read.parquet(*prof_dirs).collect()}
+    for f in ("salary", "gpa"):
+        assert stored[f]["count"] == written[f]["count"]
+        assert stored[f]["mean"] == pytest.approx(written[f]["mean"], rel=1e-12)
+    again = generation.pipeline_graduates(spark, sf001)
+    if run.base_seed is not None:
+        assert again.exceptAll(out).count() == 0

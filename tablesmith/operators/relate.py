@@ -69,23 +69,67 @@ def relate(
     draws: Draws | None = None,
 ) -> DataFrame:
     """Rewrite ``target`` so that corr(source_j, target) = strength_j for all j together."""
+    return relate_many(df, [(target, sources)], key, draws)
+
+
+def relate_many(
+    df: DataFrame,
+    targets: list[tuple[str, list[Source]]],
+    key: str,
+    draws: Draws | None = None,
+) -> DataFrame:
+    """:func:`relate` for several targets, none a source of another, with the
+    moments of all of them gathered in one pass over ``df``."""
     if df.isStreaming:
         raise ValueError("relationships need whole-table moments and cannot run on a stream")
-    if not sources:
-        return df
     draws = draws or Draws()
+    targets = [(t, srcs) for t, srcs in targets if srcs]
+    if not targets:
+        return df
+    staged = df
+    plans = []
+    for i, (target, sources) in enumerate(targets):
+        staged, names, in_set = _stage(staged, target, sources, f"_r{i}_")
+        plans.append((target, sources, names, in_set))
+    moments = _moments_many(staged, [(names[: len(sources) + 1], in_set) for _, sources, names, in_set in plans])
+    for (target, sources, names, in_set), m in zip(plans, moments):
+        staged = _rewrite(staged, target, sources, names, in_set, m, key, draws)
+    helpers = [c for _, _, names, in_set in plans for c in (in_set, *names)]
+    return staged.drop(*helpers)
+
+
+def _stage(
+    df: DataFrame, target: str, sources: list[Source], prefix: str
+) -> tuple[DataFrame, list[str], str]:
+    """Add the set flag and the source and target values over the set (null elsewhere);
+    the last name is kept free for a keyed Gaussian."""
     k = len(sources)
     y = F.col(target).cast("double")
     complete = y.isNotNull()
     for s in sources:
         complete = complete & s.value.isNotNull()
-    names = [f"v{i}" for i in range(k + 2)]
-    staged = df.withColumn("_in_set", complete)
+    in_set = f"{prefix}in"
+    names = [f"{prefix}v{i}" for i in range(k + 2)]
+    staged = df.withColumn(in_set, complete)
     for n, c in zip(names, [s.value for s in sources] + [y]):
-        staged = staged.withColumn(n, F.when(F.col("_in_set"), c))
-    moments = _moments(staged, names[: k + 1])
+        staged = staged.withColumn(n, F.when(F.col(in_set), c))
+    return staged, names, in_set
+
+
+def _rewrite(
+    staged: DataFrame,
+    target: str,
+    sources: list[Source],
+    names: list[str],
+    in_set: str,
+    moments: dict,
+    key: str,
+    draws: Draws,
+) -> DataFrame:
+    """Replace ``target`` by the solved combination of its staged columns."""
+    k = len(sources)
     if moments["n"] < 3:
-        return df
+        return staged
     mean, sd, corr = _correlations(moments, names[: k + 1])
     if not np.all(sd[:k] > 0):
         raise SpecError(target, ["constant_source"])
@@ -106,8 +150,8 @@ def relate(
         # The sources explain the target fully: a keyed Gaussian supplies the part
         # of the new target that is independent of them (one more moments pass).
         residual_of = names[k + 1]
-        staged = staged.withColumn(residual_of, F.when(F.col("_in_set"), draws.gaussian(key, f"relate:{target}")))
-        g_moments = _moments(staged, names[:k] + [residual_of])
+        staged = staged.withColumn(residual_of, F.when(F.col(in_set), draws.gaussian(key, f"relate:{target}")))
+        g_moments = _moments_many(staged, [(names[:k] + [residual_of], in_set)])[0]
         g_mean, g_sd, g_corr = _correlations(g_moments, names[:k] + [residual_of])
         b = Rinv @ g_corr[:k, k]
         left = 1.0 - float(g_corr[:k, k] @ b)
@@ -127,18 +171,29 @@ def relate(
     new_std = sum((F.lit(float(a[j])) * std(names[j]) for j in range(k)), F.lit(0.0))
     new_std = new_std + F.lit(math.sqrt(max(0.0, 1.0 - explained_rho))) * e
     new_value = F.lit(float(mean_y)) + F.lit(float(sd_y)) * new_std
-    out = staged.withColumn(target, F.when(F.col("_in_set"), new_value).otherwise(F.col(target)))
-    return out.drop("_in_set", *names)
+    return staged.withColumn(target, F.when(F.col(in_set), new_value).otherwise(F.col(target)))
 
 
-def _moments(staged: DataFrame, names: list[str]) -> dict:
-    """Count, means and pairwise sample covariances of ``names`` over the set, in one pass."""
-    aggs = [F.count_if(F.col("_in_set")).alias("n")]
-    aggs += [F.avg(n).alias(f"m_{n}") for n in names]
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            aggs.append(F.covar_samp(a, b).alias(f"c_{a}_{b}"))
-    return staged.agg(*aggs).collect()[0].asDict()
+def _moments_many(staged: DataFrame, groups: list[tuple[list[str], str]]) -> list[dict]:
+    """Per group (names, set flag): count, means and pairwise sample covariances of
+    the names over the set, all groups in one pass."""
+    aggs = []
+    for g, (names, in_set) in enumerate(groups):
+        aggs.append(F.count_if(F.col(in_set)).alias(f"n{g}"))
+        aggs += [F.avg(n).alias(f"m_{n}") for n in names]
+        for i, a in enumerate(names):
+            for b in names[i:]:
+                aggs.append(F.covar_samp(a, b).alias(f"c_{a}_{b}"))
+    row = staged.agg(*aggs).collect()[0].asDict()
+    out = []
+    for g, (names, _) in enumerate(groups):
+        m = {"n": row[f"n{g}"]}
+        m.update({f"m_{n}": row[f"m_{n}"] for n in names})
+        for i, a in enumerate(names):
+            for b in names[i:]:
+                m[f"c_{a}_{b}"] = row[f"c_{a}_{b}"]
+        out.append(m)
+    return out
 
 
 def _correlations(moments: dict, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,16 +229,31 @@ def source_column(spec: TableSpec, rel: Relationship) -> Column:
 
 
 def relate_all(df: DataFrame, spec: TableSpec, key: str, draws: Draws | None = None) -> DataFrame:
-    """Apply every relationship of ``spec``, each target after all targets it reads from."""
+    """Apply every relationship of ``spec``, each target after all targets it reads from.
+
+    Targets are taken in levels: a level holds the targets whose sources are
+    not targets still to be rewritten, and the moments of a whole level come
+    from one pass over the table.
+    """
     rels = list(spec.relationships)
     from ..specs import relationship_problems
 
     problems = relationship_problems(rels)
     if problems:
         raise SpecError(spec.name, problems)
-    for target in dependency_order(rels):
-        sources = [
-            Source(source_column(spec, r), r.strength, r.source) for r in rels if r.target == target
+    targets = set(dependency_order(rels))
+    done: set[str] = set()
+    while len(done) < len(targets):
+        level = sorted(
+            t for t in targets - done
+            if {r.source for r in rels if r.target == t} & targets <= done
+        )
+        if not level:
+            raise SpecError(spec.name, ["cycle"])
+        jobs = [
+            (t, [Source(source_column(spec, r), r.strength, r.source) for r in rels if r.target == t])
+            for t in level
         ]
-        df = relate(df, target, sources, key, draws)
+        df = relate_many(df, jobs, key, draws)
+        done.update(level)
     return df

@@ -118,7 +118,7 @@ def merge_batch(
     batch: DataFrame, batch_id: int, state: KeyedTable, quarantine_path: str, order: list[str]
 ) -> None:
     """Merge one micro-batch of raw events into the keyed state; quarantine invalid ones."""
-    parsed = intake.parse_events(batch, keep=["arrival_time"])
+    parsed = intake.parse_events(batch, keep=["arrival_time"]).persist()
     parsed.where(~F.col("valid")).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     valid = parsed.where(F.col("valid"))
     winners = valid.select(
@@ -126,3 +126,4 @@ def merge_batch(
         "university", "graduation_year", "message_id",
     )
     state.merge(winners, version=batch_id)
+    parsed.unpersist()

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.draws import Draws
-from ..specs import Relationship, SpecError, TableSpec, dependency_order
+from ..specs import Categorical, Relationship, SpecError, TableSpec, dependency_order, relationship_problems
 
 DEGENERATE = 1e-12
 
@@ -212,8 +212,6 @@ def _correlations(moments: dict, names: list[str]) -> tuple[np.ndarray, np.ndarr
 
 def source_column(spec: TableSpec, rel: Relationship) -> Column:
     """The source of a spec relationship as a numeric column (categoricals scored)."""
-    from ..specs import Categorical
-
     try:
         dist = spec.field(rel.source).dist
     except KeyError:
@@ -236,8 +234,6 @@ def relate_all(df: DataFrame, spec: TableSpec, key: str, draws: Draws | None = N
     from one pass over the table.
     """
     rels = list(spec.relationships)
-    from ..specs import relationship_problems
-
     problems = relationship_problems(rels)
     if problems:
         raise SpecError(spec.name, problems)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tablesmith.plans import intake as jobs
 from tablesmith.sources import intake
 
@@ -53,3 +55,18 @@ def test_latest_event_wins_and_deletes_stay_deleted(spark, tmp_path):
     assert set(living) == {"S-2", "S-3"}
     assert living["S-2"].age == 22.0 and living["S-2"].message_id == 5
     assert living["S-3"].message_id == 7
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_on_parsed_columns_do_not_repeat_the_parse(spark, sf001):
+    from tablesmith.sources import landing
+
+    ev = spark.read.parquet(f"{sf001}/intake_events.parquet")
+    parsed = intake.parse_events(ev)
+    assert _plan(parsed.where(F.col("valid"))).count("from_json(") == _plan(parsed).count("from_json(")
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    csv = landing.parse_csv(lines)
+    assert _plan(landing.quarantine_rows(csv)).count("regexp_extract_all(") == _plan(csv).count("regexp_extract_all(")

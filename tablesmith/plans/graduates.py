@@ -278,6 +278,23 @@ def perturbation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+PERTURBATION_AUDIT_SQL = (
+    "WITH a AS (" + ANOMALY_SPIKE_DIP_SQL + """),
+j AS (SELECT g.salary AS old, a.salary AS new FROM graduates g JOIN a USING (record_id)),
+e AS (SELECT old, new, old IS NOT NULL AND old <> 0 AS eligible FROM j)
+SELECT count(*) AS "rows",
+       count(*) FILTER (WHERE eligible) AS eligible,
+       count(*) FILTER (WHERE eligible AND new <> old) AS changed,
+       count(*) FILTER (WHERE eligible AND new <> old AND new = old * 3.0::double) AS up,
+       count(*) FILTER (WHERE eligible AND new <> old AND new = old * 0.3::double) AS down,
+       CASE WHEN count(*) FILTER (WHERE eligible) > 0
+            THEN (count(*) FILTER (WHERE eligible AND new <> old))::double / count(*) FILTER (WHERE eligible) END
+         AS share
+FROM e
+"""
+)
+
+
 DRIFT_SCHEMA = (
     "field string, rows long, count_before long, count_after long, mean_before double, mean_after double, "
     "mean_shift double, stddev_before double, stddev_after double, stddev_ratio double, "
@@ -403,6 +420,17 @@ def profile_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.completeness(graduates(spark, tables_dir).select(*GRADUATE_COLUMNS))
 
 
+# Text columns of graduates, the only ones that can hold blanks.
+GRADUATE_TEXT_COLUMNS = ["student_ref", "major", "university", "source_system", "comment"]
+
+PROFILE_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS \"rows\", count(*) - count({c}) AS nulls, "
+    + (f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*'))" if c in GRADUATE_TEXT_COLUMNS else "0")
+    + f" AS blanks, count(DISTINCT {c}) AS \"distinct\" FROM graduates"
+    for c in GRADUATE_COLUMNS
+)
+
+
 def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored spellings of major and university grouped by normalized form."""
     return labels.label_variants(graduates(spark, tables_dir), ["major", "university"])

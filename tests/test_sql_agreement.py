@@ -20,6 +20,8 @@ CASES = [
     (graduates.anomaly_default, graduates.ANOMALY_DEFAULT_SQL),
     (graduates.profile_numeric_exact, graduates.PROFILE_NUMERIC_EXACT_SQL),
     (graduates.profile_by_university, graduates.PROFILE_BY_GROUP_SQL),
+    (graduates.profile_completeness, graduates.PROFILE_COMPLETENESS_SQL),
+    (graduates.perturbation_audit, graduates.PERTURBATION_AUDIT_SQL),
     (graduates.trend_fit, graduates.TREND_FIT_SQL),
     (graduates.correlation_matrix, graduates.CORRELATION_MATRIX_SQL),
     (intake.payload_parse, intake.INTAKE_PAYLOAD_PARSE_SQL),

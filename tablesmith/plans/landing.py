@@ -193,6 +193,28 @@ FROM w
 WHERE obj IS NOT NULL AND NOT wrong AND coalesce(obj->>'$.student_ref', '') <> ''
 """
 
+LANDING_MERGE_CURRENT_SQL = (
+    "WITH c AS (" + CSV_LANDING_INGEST_SQL + "),\nj AS (" + JSON_LANDING_INGEST_SQL + """),
+cand AS (
+  SELECT student_ref, age, gpa, salary, major, university, graduation_year, loaded_at AS updated_at,
+         'graduates' AS origin, 0 AS rnk, '' AS f, 0 AS l, record_id AS rec
+  FROM graduates
+  UNION ALL
+  SELECT student_ref, age, gpa, salary, major, university, graduation_year, landed_at,
+         'landing', 1, file_name, line_no, 0
+  FROM c
+  UNION ALL
+  SELECT student_ref, age, gpa, salary, major, university, graduation_year, landed_at,
+         'landing', 1, file_name, line_no, 0
+  FROM j)
+SELECT student_ref, age, gpa, salary, major, university, graduation_year, updated_at, origin
+FROM (SELECT *, row_number() OVER (PARTITION BY student_ref
+                                   ORDER BY updated_at DESC, rnk DESC, f DESC, l DESC, rec DESC) AS rn
+      FROM cand)
+WHERE rn = 1
+"""
+)
+
 LANDING_REJECT_SUMMARY_SQL = r"""
 WITH u AS (
   SELECT file_name, line_no, any_value(line) AS line, count(*) AS copies

@@ -34,6 +34,7 @@ CASES = [
     (landing.csv_ingest, landing.CSV_LANDING_INGEST_SQL),
     (landing.json_ingest, landing.JSON_LANDING_INGEST_SQL),
     (landing.reject_summary, landing.LANDING_REJECT_SUMMARY_SQL),
+    (landing.merge_current, landing.LANDING_MERGE_CURRENT_SQL),
 ]
 
 

@@ -185,6 +185,20 @@ w AS (
   FROM k)
 """
 
+SOURCE_JSON_SQL = _JSON_PARSED_SQL + r"""
+SELECT file_name, line_no,
+       CASE WHEN k_student_ref = 'VARCHAR' THEN obj->>'$.student_ref' END AS student_ref,
+       CASE WHEN k_age IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN (obj->>'$.age')::double END AS age,
+       CASE WHEN k_gpa IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN (obj->>'$.gpa')::double END AS gpa,
+       CASE WHEN k_salary IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN (obj->>'$.salary')::double END AS salary,
+       CASE WHEN k_major = 'VARCHAR' THEN obj->>'$.major' END AS major,
+       CASE WHEN k_university = 'VARCHAR' THEN obj->>'$.university' END AS university,
+       CASE WHEN k_year IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN (obj->>'$.graduation_year')::double END
+         AS graduation_year,
+       CASE WHEN obj IS NULL OR wrong THEN line END AS corrupt
+FROM w
+"""
+
 JSON_LANDING_INGEST_SQL = _JSON_PARSED_SQL + r"""
 SELECT file_name, line_no, obj->>'$.student_ref' AS student_ref, (obj->>'$.age')::double AS age,
        (obj->>'$.gpa')::double AS gpa, (obj->>'$.salary')::double AS salary, obj->>'$.major' AS major,

@@ -31,6 +31,7 @@ CASES = [
     (intake.schema_drift, intake.INTAKE_SCHEMA_DRIFT_SQL),
     (intake.late_rows, intake.STREAM_LATE_ROWS_SQL),
     (landing.source_csv, landing.SOURCE_CSV_SQL),
+    (landing.source_json, landing.SOURCE_JSON_SQL),
     (landing.csv_ingest, landing.CSV_LANDING_INGEST_SQL),
     (landing.json_ingest, landing.JSON_LANDING_INGEST_SQL),
     (landing.reject_summary, landing.LANDING_REJECT_SUMMARY_SQL),

@@ -255,6 +255,43 @@ def perturb_real(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _md5_unit(tag: str, slot: int = 0) -> str:
+    """The MD5 keyed draw of seed 42 on record_id, written in DuckDB SQL."""
+    start = 1 + 13 * slot
+    return (
+        f"(((('0x' || substr(md5('42|{tag}|' || record_id::varchar), {start}, 13))::bigint)::double"
+        " + 0.5::double) / 4503599627370496::double)"
+    )
+
+
+# The five steps of the panel spec in order: noise on salary (0.08) and gpa
+# (0.04), source-scaled noise on salary by age (0.1), spike/dip on salary at
+# 0.02 and threshold anomalies on gpa at 0.015; draws salted by step number.
+GRADUATES_PERTURB_REAL_SQL = f"""
+WITH d AS (
+  SELECT *, {_md5_unit("noise:salary#1")} AS u1, {_md5_unit("noise:gpa#2")} AS u2,
+         {_md5_unit("scaled:salary#3")} AS u3, {_md5_unit("anomaly:salary#4")} AS h4,
+         {_md5_unit("anomaly:salary#4", 1)} AS s4, {_md5_unit("anomaly:gpa#5")} AS h5
+  FROM graduates),
+s1 AS (
+  SELECT *, salary * (1.0::double + (u1 - 0.5::double) * 0.08::double) AS sal1,
+            gpa * (1.0::double + (u2 - 0.5::double) * 0.04::double) AS gpa2
+  FROM d),
+s3 AS (
+  SELECT *, sal1 + (age - (SELECT avg(age) FROM graduates)) * 0.1::double * (u3 - 0.5::double) AS sal3
+  FROM s1)
+SELECT record_id, student_ref, age,
+       CASE WHEN h5 < 0.015::double
+            THEN gpa2 * CASE WHEN gpa2 > 3.5::double THEN 0.7::double ELSE 1.5::double END
+            ELSE gpa2 END AS gpa,
+       CASE WHEN h4 < 0.02::double
+            THEN sal3 * CASE WHEN s4 < 0.5::double THEN 3.0::double ELSE 0.3::double END
+            ELSE sal3 END AS salary,
+       major, university, graduation_year, source_system, loaded_at, comment
+FROM s3
+"""
+
+
 def perturbation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many salaries the spike/dip step changed, and in which direction.
 

@@ -22,6 +22,7 @@ CASES = [
     (graduates.profile_by_university, graduates.PROFILE_BY_GROUP_SQL),
     (graduates.profile_completeness, graduates.PROFILE_COMPLETENESS_SQL),
     (graduates.perturbation_audit, graduates.PERTURBATION_AUDIT_SQL),
+    (graduates.perturb_real, graduates.GRADUATES_PERTURB_REAL_SQL),
     (graduates.trend_fit, graduates.TREND_FIT_SQL),
     (graduates.correlation_matrix, graduates.CORRELATION_MATRIX_SQL),
     (intake.payload_parse, intake.INTAKE_PAYLOAD_PARSE_SQL),

@@ -520,6 +520,36 @@ def family_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.family_fit(graduates(spark, tables_dir), NUMERIC)
 
 
+FAMILY_FIT_SQL = (
+    "WITH s AS (\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS col, count({c})::double AS n, avg({c}) AS m, var_pop({c}) AS v, min({c}) AS lo,
+       max({c}) AS hi, avg(CASE WHEN {c} > 0 THEN ln({c}) END) AS lm,
+       var_pop(CASE WHEN {c} > 0 THEN ln({c}) END) AS lv, sum(CASE WHEN {c} > 0 THEN ln({c}) END) AS ls
+FROM graduates"""
+        for c in NUMERIC
+    )
+    + """),
+f AS (
+  SELECT *,
+    CASE WHEN v > 0 THEN -n / 2.0 * (ln(v) + ln(2.0 * pi()) + 1.0) END AS ll_normal,
+    CASE WHEN lo > 0 AND lv > 0 THEN -n / 2.0 * (ln(lv) + ln(2.0 * pi()) + 1.0) - ls END AS ll_log,
+    CASE WHEN hi > lo THEN -n * ln(hi - lo) END AS ll_unif
+  FROM s),
+g AS (SELECT *, greatest(ll_normal, ll_log, ll_unif) AS loglik FROM f),
+h AS (
+  SELECT *, CASE WHEN ll_normal = loglik THEN 'normal' WHEN ll_log = loglik THEN 'lognormal'
+                 WHEN ll_unif = loglik THEN 'uniform' END AS family
+  FROM g)
+SELECT col AS "column", family,
+       CASE family WHEN 'normal' THEN m WHEN 'lognormal' THEN lm WHEN 'uniform' THEN lo END AS p1,
+       CASE family WHEN 'normal' THEN sqrt(v) WHEN 'lognormal' THEN sqrt(lv) WHEN 'uniform' THEN hi END AS p2,
+       loglik
+FROM h
+"""
+)
+
+
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """graduates written as Parquet in at most 8 files (twice, to show replacement), read back."""
     g = graduates(spark, tables_dir)

@@ -24,6 +24,7 @@ CASES = [
     (graduates.perturbation_audit, graduates.PERTURBATION_AUDIT_SQL),
     (graduates.perturb_real, graduates.GRADUATES_PERTURB_REAL_SQL),
     (graduates.trend_fit, graduates.TREND_FIT_SQL),
+    (graduates.family_fit, graduates.FAMILY_FIT_SQL),
     (graduates.correlation_matrix, graduates.CORRELATION_MATRIX_SQL),
     (intake.payload_parse, intake.INTAKE_PAYLOAD_PARSE_SQL),
     (intake.upsert_current_job, intake.INTAKE_UPSERT_CURRENT_SQL),

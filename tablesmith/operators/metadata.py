@@ -225,6 +225,11 @@ def label_intervals(labels: DataFrame, groups: int = LABEL_GROUPS) -> DataFrame:
     return with_hi.select("label", lo.alias("lo"), "hi")
 
 
+def grid_buckets(labels: int) -> int:
+    """Buckets of the label join grid: at least twice the number of labels."""
+    return max(LABEL_BUCKETS, 1 << max(0, 2 * labels - 1).bit_length())
+
+
 def sample_labels(
     rows: DataFrame, u: Column, labels: DataFrame, out: str, buckets: int | None = None
 ) -> DataFrame:
@@ -238,8 +243,7 @@ def sample_labels(
     """
     positive = labels.where(F.col("weight") > 0)
     if buckets is None:
-        n = positive.count()
-        buckets = max(LABEL_BUCKETS, 1 << max(0, 2 * n - 1).bit_length())
+        buckets = grid_buckets(positive.count())
     cum = label_intervals(positive)
     b = F.lit(float(buckets))
     spans = cum.select(
@@ -296,8 +300,13 @@ def synthesize(
         z = sum((F.lit(float(chol[i, j])) * gauss[j] for j in range(i + 1) if chol[i, j] != 0.0), F.lit(0.0))
         cols.append(margins[c].column(z).alias(c))
     out = ids.select("id", *cols)
+    positive = meta.where((F.col("kind") == "categorical") & (F.col("weight") > 0))
+    label_counts = (
+        {r["column"]: r["count"] for r in positive.groupBy("column").count().collect()} if categorical else {}
+    )
     for c in categorical:
         weights = meta.where((F.col("kind") == "categorical") & (F.col("column") == c)).select("label", "weight")
-        out = sample_labels(out, draws.unit("id", f"{table_tag}/{c}/label"), weights, c)
+        buckets = grid_buckets(label_counts.get(c, 0))
+        out = sample_labels(out, draws.unit("id", f"{table_tag}/{c}/label"), weights, c, buckets=buckets)
     order = column_order or [*numeric, *categorical]
     return out.select("id", *order)

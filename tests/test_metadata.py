@@ -88,3 +88,12 @@ def test_sampled_labels_keep_every_row(spark):
     out = metadata.sample_labels(rows, F.rand(3), labels, "label")
     assert out.count() == 20_000 and out.select("id").distinct().count() == 20_000
     assert out.where(F.col("label").isNull()).count() == 0
+
+
+def test_label_grid_grows_with_the_labels(spark):
+    assert metadata.grid_buckets(0) == metadata.LABEL_BUCKETS
+    assert metadata.grid_buckets(3) == metadata.LABEL_BUCKETS
+    assert metadata.grid_buckets(5000) >= 10_000
+    labels = spark.createDataFrame([(f"k{i:05d}", 1.0) for i in range(5000)], "label string, weight double")
+    out = metadata.sample_labels(spark.range(1, 30_001), F.rand(11), labels, "label")
+    assert out.count() == 30_000 and out.select("id").distinct().count() == 30_000

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import mixing, packing, sanitize, simhash, token_files, warc
+from tablesmith.llm import language, mixing, packing, quality, sanitize, simhash, token_files, warc
 from tablesmith.session import job_dir, table
 
 
@@ -70,6 +70,26 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the documents that reviewers labelled as good and harmless."""
+    return table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
+    judged = quality.judge(table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
+    return judged.select("doc_id", "lang", "perplexity", "limit", "accepted")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    predict = language.predict_language(language.language_profiles(docs.filter(~held_out)))
+    out = docs.select("doc_id", held_out.alias("held_out"), predict.alias("p"))
+    return out.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
 def tokenizer_file(folder: str | None, name: str) -> str:
     """The text of a tokenizer definition in ``folder``, by default that named by TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")

@@ -8,10 +8,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import language, mixing, packing, quality, sanitize, simhash, token_files, warc
+from tablesmith.llm import language, mixing, neighbours, packing, quality, sanitize, simhash, token_files, vector_copies, warc
 from tablesmith.session import job_dir, table
 
 
+MIX_SEED = 20240501
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document: shingles of 3 words, at most 2 differing bits."""
     groups = simhash.group_near_copies(table(spark, tables_dir, "documents"), words=3, distance=2)
@@ -37,7 +40,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents in random order, repeated so that small sources gain weight and the dominant one loses some."""
     docs = table(spark, tables_dir, "documents")
-    return mixing.mix_sources(docs, mixing.smoothed_weights(docs), seed=20240501)
+    return mixing.mix_sources(docs, mixing.smoothed_weights(docs), seed=MIX_SEED)
 
 
 def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -90,6 +93,18 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
 
 
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of at least 0.93."""
+    out = vector_copies.group_near_vectors(table(spark, tables_dir, "embeddings"), least=0.93)
+    kept = F.col("vec_id") == F.col("component")
+    return out.select("vec_id", "n_links", F.col("component").alias("component_id"), kept.alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest embeddings to every fiftieth one."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def tokenizer_file(folder: str | None, name: str) -> str:
     """The text of a tokenizer definition in ``folder``, by default that named by TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")

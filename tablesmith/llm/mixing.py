@@ -24,7 +24,7 @@ def smoothed_weights(docs: DataFrame, source: str = "source", text: str = "text"
 def mix_sources(
     docs: DataFrame, weights: DataFrame, seed: int, source: str = "source", text: str = "text", size: float = 1.0
 ) -> DataFrame:
-    """``docs`` repeated so that each source's share of the characters meets its weight, in random order, with ``copy`` from 1.
+    """``docs`` repeated so that each source's share of the characters meets its weight, in random order.
 
     ``weights`` has a row (source, weight) per source; sources without one, or with a weight of 0, are left out, and
     null is a source like any other. The result has about ``size`` times the characters of ``docs``. Every document
@@ -46,12 +46,12 @@ def mix_sources(
         lambda s, k: F.struct((s["p"] * mean / k).alias("p"), F.concat(s["upto"], F.array(F.element_at(s["upto"], -1) + s["p"] * mean / k)).alias("upto")),
         lambda s: s["upto"],
     )
-    rates = rates.select("__source", "draws", chance.alias("upto"))
+    rates = rates.select("__source", F.col("draws").alias("__draws"), chance.alias("__upto"))
     row = [F.col(c) for c in docs.columns]
     out = docs.withColumn("__row", F.xxhash64(*row)).join(F.broadcast(rates) if rates.count() <= 100_000 else rates, F.col(source).eqNullSafe(F.col("__source")))
-    out = out.withColumn("__draw", F.explode(F.sequence(F.lit(1).cast("long"), "draws")))
+    out = out.withColumn("__draw", F.explode(F.sequence(F.lit(1).cast("long"), "__draws")))
     out = out.withColumn("__u", uniform(seed, "__row", "__draw"))
-    out = out.withColumn("__n", F.size(F.filter("upto", lambda p: p <= F.col("__u"))))
+    out = out.withColumn("__n", F.size(F.filter("__upto", lambda p: p <= F.col("__u"))))
     out = out.filter("__n > 0").withColumn("__k", F.explode(F.sequence(F.lit(1), "__n")))
     key = F.xxhash64(F.lit(seed + 1), "__row", "__draw", "__k")
     return out.select(*row, key.alias("__key")).repartition("__key").sortWithinPartitions("__key").drop("__key")

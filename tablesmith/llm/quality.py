@@ -142,6 +142,7 @@ def perplexity(docs: DataFrame, model: DataFrame, text: str = "text", shard_rows
     A model of at most ``shard_rows`` rows is sent to the tasks whole. A larger one is sent shard by shard, each in a pass
     of its own over the texts, and the sums are joined with the documents by the texts' digests.
     """
+    docs = docs.drop("perplexity")
     shards = max(1, -(-model.count() // shard_rows))
     value = F.when(F.col("__s.n") > 0, F.exp(-F.col("__s.total") / F.col("__s.n"))).alias("perplexity")
     if shards == 1:
@@ -165,8 +166,9 @@ def judge(
 
     ``trusted`` holds the keys of trusted documents. All of their texts train the model; a language's limit is ``slack`` times the
     ``quantile`` of their perplexities. Languages without trusted text, null among them, get the limit of all languages. Blank and null texts
-    are rejected; without any trusted text, all others are accepted.
+    are rejected; without any trusted text, all others are accepted. The three columns replace any of their names.
     """
+    docs = docs.drop("limit", "accepted", "perplexity")
     keys = trusted.select(F.col(key).alias("__trusted")).distinct()
     keys = F.broadcast(keys) if keys.count() <= KEYS_SENT else keys
     good = docs.join(keys, F.col(key) == F.col("__trusted"), "left_semi")

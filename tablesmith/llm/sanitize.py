@@ -83,18 +83,18 @@ def _accepted(kind: str, rank: int) -> Column:
     )
 
 
-def find_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``identifiers``: the direct identifiers of each text by start, then kind; none for a null text."""
+def find_identifiers(docs: DataFrame, text: str = "text", into: str = "identifiers") -> DataFrame:
+    """``docs`` with ``into``: the direct identifiers of each text by start, then kind; none for a null text."""
     out = docs.withColumn("__text", F.coalesce(F.col(text), F.lit("")))
     for kind, pattern in KINDS.items():
         out = _matches(out, "__text", pattern, f"__{kind}")
     found = [_accepted(kind, rank) for rank, kind in enumerate(KINDS)]
-    return settled(out.withColumn("identifiers", F.sort_array(F.concat(*found))).drop("__text", *[f"__{k}" for k in KINDS]))
+    return settled(out.withColumn(into, F.sort_array(F.concat(*found))).drop("__text", *[f"__{k}" for k in KINDS]))
 
 
 def disclosing_terms(found: DataFrame, text: str, generalise: float, remove: float, contexts: int) -> DataFrame:
     """Rows (digest, terms): for texts by their MD5 digest, the spans of words that disclose an identifier beside them."""
-    mention = found.select(F.md5(F.encode(text, "UTF-8")).alias("digest"), F.explode("identifiers").alias("i"))
+    mention = found.select(F.md5(F.encode(text, "UTF-8")).alias("digest"), F.explode("__found").alias("i"))
     mention = mention.select(
         "digest", F.concat("i.kind", F.lit(":"), F.regexp_replace(F.lower("i.value"), "[ ()-]", "")).alias("secret"),
         F.xxhash64("i.before", "i.after").alias("context"),
@@ -149,16 +149,16 @@ def sanitize(
     Identifiers are replaced by their kind. Words beside an identifier that disclose it by at least ``remove`` are
     removed, by at least ``generalise`` replaced by a general term; both need as many different contexts as ``contexts``,
     so copies of one text are no evidence. Texts without identifiers stay as they are, null texts stay null. Spans have
-    start, end (code points, exclusive), kind and value, by start, then kind.
+    start, end (code points, exclusive), kind and value, by start, then kind. Both columns replace any of their names.
     """
     shared_dir(docs.sparkSession)
-    found = find_identifiers(docs, text)
-    terms = disclosing_terms(found, text, generalise, remove, contexts).withColumnRenamed("digest", "__digest")
+    found = find_identifiers(docs, text, "__found")
+    terms = disclosing_terms(found, text, generalise, remove, contexts).toDF("__digest", "__terms")
     out = found.withColumn("__own", F.md5(F.encode(text, "UTF-8"))).join(terms, F.col("__own") == F.col("__digest"), "left")
-    base = F.transform("identifiers", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"], s["value"]))
+    base = F.transform("__found", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"], s["value"]))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
-    out = out.withColumn("spans", F.sort_array(F.concat(base, F.coalesce("terms", none))))
+    out = out.withColumn("spans", F.sort_array(F.concat(base, F.coalesce("__terms", none))))
     out = out.withColumn("__blocks", F.when(F.size("spans") > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STEP}}}"), F.lit(0))))
     out = out.withColumn("__ends", F.when(F.size("spans") > 0, _running(F.transform("spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b))))
     out = out.withColumn("clean_text", _redact(F.col(text), "__blocks", "spans", "__ends"))
-    return out.drop("identifiers", "terms", "__own", "__digest", "__blocks", "__ends")
+    return out.drop("__found", "__terms", "__own", "__digest", "__blocks", "__ends")

@@ -44,8 +44,11 @@ def prior_max(
     if probs:
         row = staged.agg(F.percentile_approx("_lead", probs, 10000).alias("q")).collect()[0]
         bounds = sorted({float(b) for b in (row["q"] or []) if b is not None})
-    splits = [float("-inf"), *bounds, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket").transform(staged)
+    if bounds:
+        splits = [float("-inf"), *bounds, float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket").transform(staged)
+    else:
+        bucketed = staged.withColumn("_bucket", F.lit(0.0))
     inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     bucketed = bucketed.withColumn("_local", F.max(value).over(inside))
     maxima = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bmax"))

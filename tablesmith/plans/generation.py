@@ -8,6 +8,7 @@ the rows are generated on the executors by ``spark.range`` projections.
 from __future__ import annotations
 
 import json
+import logging
 import secrets
 from dataclasses import asdict, dataclass
 
@@ -33,6 +34,8 @@ from ..specs import (
     relationship_problems,
 )
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 N_PER_FIELD = 100_000
 TYPED_SPEC, TYPED_FIELD = "typed_labels", "cohort"
@@ -188,14 +191,12 @@ def write_profiled(
     """Write ``df`` as the run asks and its numeric profile to ``profile_path``.
 
     The profile is observed while the rows are written, so the rows are
-    computed once. A run asking for fewer files than cores generates on every
-    core and shuffles finished rows to the writers, rather than generating in
-    only that many tasks.
+    computed once. They are generated on every core and shuffled to the writers,
+    rather than generated in only as many tasks as the run wants files.
     """
     observation = Observation(f"profile:{run.run_id}:{path}")
     observed = df.observe(observation, *profile.profile_aggregates(numeric)) if numeric else df
-    spread = run.partitions < spark.sparkContext.defaultParallelism
-    files.write_table(observed, path, run.output_format, run.partitions, spread=spread)
+    files.write_table(observed, path, run.output_format, run.partitions, spread=True)
     if numeric:
         rows = profile.profile_rows(observation.get, numeric)
         spark.createDataFrame(rows, profile.PROFILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -212,7 +213,7 @@ def execute_run(spark: SparkSession, catalog: SpecCatalog, run_id: str, out_root
     run = catalog.runs[run_id]
     problems = catalog.run_problems(run_id)
     if problems:
-        return RunOutcome(run_id, "rejected", 0, run.output_format, 0, None, problems, None), None
+        return RunOutcome(run_id, "rejected", 0, run.output_format, 0, run.base_seed, problems, None), None
     seed = resolve_seed(run.base_seed)
     df = spec_run_frame(spark, catalog, run, seed)
     path = resolve_path(out_root, run.output_path)
@@ -227,26 +228,40 @@ def execute_run(spark: SparkSession, catalog: SpecCatalog, run_id: str, out_root
     return outcome, written
 
 
-def spec_generate_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the demo run end to end and return the rows it wrote."""
+def spec_generate_run(
+    spark: SparkSession, tables_dir: str, run_id: str = DEMO_RUN, out_root: str | None = None
+) -> DataFrame:
+    """Run ``run_id`` end to end and return the rows it wrote.
+
+    Relative output paths are resolved in ``out_root``, where a repeated run replaces
+    its former output; without one, each call writes to a new folder.
+    """
     catalog = SpecCatalog.load(spark, tables_dir)
-    outcome, written = execute_run(spark, catalog, DEMO_RUN, job_dir(spark, "spec_run"))
+    outcome, written = execute_run(spark, catalog, run_id, out_root or job_dir(spark, "spec_run"))
     if written is None:
-        raise SpecError(DEMO_RUN, outcome.reasons)
+        raise SpecError(run_id, outcome.reasons)
     return written
 
 
-def run_all_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every configured run; invalid or failing runs are reported, not raised."""
+def run_all_configs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run every configured run, with outputs as in :func:`spec_generate_run`.
+
+    Invalid runs are reported as ``rejected``, runs that fail while they write as
+    ``failed``; neither stops the others.
+    """
     catalog = SpecCatalog.load(spark, tables_dir)
-    root = job_dir(spark, "all_runs")
+    root = out_root or job_dir(spark, "all_runs")
     outcomes = []
     for run_id in sorted(catalog.runs):
         try:
             outcome, _ = execute_run(spark, catalog, run_id, root)
         except SpecError as exc:
             run = catalog.runs[run_id]
-            outcome = RunOutcome(run_id, "rejected", 0, run.output_format, 0, None, exc.reasons, None)
+            outcome = RunOutcome(run_id, "rejected", 0, run.output_format, 0, run.base_seed, exc.reasons, None)
+        except Exception as exc:
+            log.exception("run %s failed", run_id)
+            run = catalog.runs[run_id]
+            outcome = RunOutcome(run_id, "failed", 0, run.output_format, 0, run.base_seed, [type(exc).__name__], None)
         outcomes.append(outcome)
     return spark.createDataFrame(
         [(o.run_id, o.status, o.rows, o.format, o.files, o.seed_used) for o in outcomes],

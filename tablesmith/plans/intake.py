@@ -22,7 +22,7 @@ STATE_COLUMNS = [
     "graduation_year", "event_time", "message_id",
 ]
 WINNER_ORDER = ["event_time", "arrival_time", "topic_partition", "offset"]
-ASOF = dt.datetime(2024, 3, 20, 0, 0, 0)
+ASOF = dt.datetime(2024, 3, 20, tzinfo=dt.timezone.utc)
 LATE_AFTER_SECONDS = 2 * 3600
 
 

@@ -115,13 +115,13 @@ d AS (
   FROM f JOIN h USING (file_name) WHERE f.line_no > 1),
 t AS (
   SELECT *,
-    CASE WHEN NOT bad_header AND count_ok THEN fields[list_position(names, 'student_ref')] END AS t_student_ref,
-    CASE WHEN NOT bad_header AND count_ok THEN fields[list_position(names, 'age')] END AS t_age,
-    CASE WHEN NOT bad_header AND count_ok THEN fields[list_position(names, 'gpa')] END AS t_gpa,
-    CASE WHEN NOT bad_header AND count_ok THEN fields[list_position(names, 'salary')] END AS t_salary,
-    CASE WHEN NOT bad_header AND count_ok THEN fields[list_position(names, 'major')] END AS t_major,
-    CASE WHEN NOT bad_header AND count_ok THEN fields[list_position(names, 'university')] END AS t_university,
-    CASE WHEN NOT bad_header AND count_ok THEN fields[list_position(names, 'graduation_year')] END AS t_year
+    CASE WHEN count_ok THEN fields[list_position(names, 'student_ref')] END AS t_student_ref,
+    CASE WHEN count_ok THEN fields[list_position(names, 'age')] END AS t_age,
+    CASE WHEN count_ok THEN fields[list_position(names, 'gpa')] END AS t_gpa,
+    CASE WHEN count_ok THEN fields[list_position(names, 'salary')] END AS t_salary,
+    CASE WHEN count_ok THEN fields[list_position(names, 'major')] END AS t_major,
+    CASE WHEN count_ok THEN fields[list_position(names, 'university')] END AS t_university,
+    CASE WHEN count_ok THEN fields[list_position(names, 'graduation_year')] END AS t_year
   FROM d),
 v AS (
   SELECT *,
@@ -155,7 +155,7 @@ SELECT file_name, line_no,
        CASE WHEN t_major <> '' THEN t_major END AS major,
        CASE WHEN t_university <> '' THEN t_university END AS university,
        CASE WHEN t_year <> '' AND regexp_full_match(t_year, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN t_year::double END AS graduation_year,
-       CASE WHEN bad_header OR NOT count_ok OR bad_number THEN clean END AS corrupt
+       CASE WHEN NOT count_ok OR bad_number THEN clean END AS corrupt
 FROM v
 WHERE NOT skipped
 """

@@ -17,13 +17,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    This is ``spark.checkpoint.dir`` as configured on the session. Only when it
-    is unset (a local session, as in tests) a fresh folder is made and set.
+    This is ``spark.checkpoint.dir`` as configured on the session. A local session
+    without one gets a fresh folder; on a cluster the setting is required, since
+    executors and driver do not share local folders.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
     if not conf:
+        master = spark.conf.get("spark.master", "local")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf = tempfile.mkdtemp(prefix="tablesmith-")
         spark.conf.set("spark.checkpoint.dir", conf)
         spark.sparkContext.setCheckpointDir(conf)

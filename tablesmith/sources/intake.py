@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_decimal
+from ..functions.text import is_decimal, json_object
 from ..operators.settle import settled
 
 NUMERIC_KEYS = ["age", "gpa", "salary", "graduation_year"]
@@ -53,7 +53,7 @@ def parse_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     staged = events.select(
         "*",
         op.alias("_op"),
-        F.json_object_keys(F.col("payload")).alias("_keys"),
+        json_object(F.col("payload")).isNotNull().alias("_object"),
         p.alias("_p"),
         amount.alias("_a"),
     )
@@ -65,7 +65,7 @@ def parse_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     is_upsert = F.col("_op") == "upsert"
     error = (
         F.when(~F.col("_op").isin(*OPS), F.lit("bad_op"))
-        .when(is_upsert & F.col("_keys").isNull(), F.lit("bad_json"))
+        .when(is_upsert & ~F.col("_object"), F.lit("bad_json"))
         .when(is_upsert & any_bad, F.lit("bad_number"))
     )
     staged = staged.withColumn("error", error)
@@ -100,7 +100,7 @@ def parse_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def payload_keys(events: DataFrame) -> DataFrame:
     """Events with ``has_salary`` and ``has_annual_salary``: upsert payloads that are
     JSON objects holding that key, even with a null value."""
-    keys = F.json_object_keys(F.col("payload"))
+    keys = F.when(json_object(F.col("payload")).isNotNull(), F.json_object_keys(F.col("payload")))
     upsert = normalized_op(F.col("op")) == "upsert"
     return events.withColumn(
         "has_salary", upsert & F.coalesce(F.array_contains(keys, "salary"), F.lit(False))

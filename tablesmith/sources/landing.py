@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_decimal
+from ..functions.text import is_decimal, json_object
 from ..operators.settle import settled
 
 COLUMNS = ["student_ref", "age", "gpa", "salary", "major", "university", "graduation_year"]
@@ -31,8 +31,9 @@ TOLERANT_COLUMNS = ["file_name", "line_no", *COLUMNS, "corrupt"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 # A field is a quoted run (doubled quotes inside) or any text up to the next comma;
-# each match starts at a comma, so the line is prefixed with one.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# each match starts at a comma, so the line is prefixed with one. The quantifiers are
+# possessive: a quoted field of any length is matched without recursion.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -50,7 +51,7 @@ def file_format(name: Column) -> Column:
 
 
 def without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:
@@ -65,19 +66,14 @@ def csv_fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def csv_lines(lines: DataFrame) -> DataFrame:
-    """CSV data lines with their file's header resolved.
-
-    Adds ``clean`` (the line without a final CR), ``skipped``, ``fields``,
-    ``bad_header``, ``field_count_ok``, raw text per column (``t_<col>``)
-    and ``listed`` (copies of the line).
-    """
-    uniq = unique_lines(lines.where(F.col("file_name").endswith(".csv")))
-    uniq = uniq.withColumn("clean", without_cr(F.col("line")))
+def csv_headers(lines: DataFrame) -> DataFrame:
+    """Per CSV file the lower-case column ``names`` of its first line and ``bad_header``:
+    whether they are other than exactly the expected ones."""
+    clean = without_cr(F.col("line"))
     header_names = F.transform(
-        csv_fields(F.regexp_replace(F.col("clean"), "^\ufeff", "")), lambda x: F.lower(F.trim(x))
+        csv_fields(F.regexp_replace(clean, "^\ufeff", "")), lambda x: F.lower(F.trim(x))
     )
-    headers = uniq.where(F.col("line_no") == 1).select(
+    return lines.where(F.col("file_name").endswith(".csv") & (F.col("line_no") == 1)).select(
         "file_name",
         header_names.alias("names"),
     ).withColumn(
@@ -87,6 +83,18 @@ def csv_lines(lines: DataFrame) -> DataFrame:
             & (F.array_sort("names") == F.array(*[F.lit(c) for c in sorted(COLUMNS)]))
         ),
     )
+
+
+def csv_lines(lines: DataFrame) -> DataFrame:
+    """CSV data lines with their file's header resolved.
+
+    Adds ``clean`` (the line without a final CR), ``skipped``, ``fields``,
+    ``bad_header``, ``field_count_ok``, raw text per column (``t_<col>``)
+    and ``listed`` (copies of the line).
+    """
+    uniq = unique_lines(lines.where(F.col("file_name").endswith(".csv")))
+    uniq = uniq.withColumn("clean", without_cr(F.col("line")))
+    headers = csv_headers(uniq)
     data = uniq.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     data = data.withColumn(
         "skipped", (F.col("clean") == "") | F.col("clean").startswith("#")
@@ -96,7 +104,7 @@ def csv_lines(lines: DataFrame) -> DataFrame:
         pos = F.array_position(F.col("names"), F.lit(c))
         data = data.withColumn(
             f"t_{c}",
-            F.when(~F.col("bad_header") & F.col("field_count_ok") & (pos > 0), F.element_at("fields", pos.cast("int"))),
+            F.when(F.col("field_count_ok") & (pos > 0), F.element_at("fields", pos.cast("int"))),
         )
     return data
 
@@ -133,11 +141,11 @@ def parse_csv(lines: DataFrame) -> DataFrame:
 def json_lines(lines: DataFrame) -> DataFrame:
     """JSON lines with typed values and ``reason`` (null for good lines)."""
     uniq = unique_lines(lines.where(F.col("file_name").endswith(".jsonl")))
-    v = F.try_parse_json(F.col("line"))
+    v = json_object(F.col("line"))
     out = uniq.withColumn("clean", F.col("line")).withColumn("_v", v).withColumn(
         "skipped", F.col("line") == ""
     ).withColumn("bad_header", F.lit(False))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    is_object = F.col("_v").isNotNull()
     wrong = F.lit(False)
     for c in COLUMNS:
         sub = F.variant_get(F.col("_v"), f"$.{c}", "variant")
@@ -173,12 +181,12 @@ def tolerant_csv(lines: DataFrame) -> DataFrame:
     """Tolerant read of the CSV files: every data line, malformed ones visible in ``corrupt``.
 
     A line with the header's field count gives its fields by name (numbers
-    that are not decimal become null); any other line, or any line of a file
-    whose header is bad, gives null fields. ``corrupt`` holds the line
-    whenever a field could not be read.
+    that are not decimal become null), also where the header names other
+    columns than expected; any other line gives null fields. ``corrupt`` holds
+    the line whenever a field could not be read.
     """
     parsed = parse_csv(lines).where(~F.col("skipped"))
-    whole = ~F.col("bad_header") & F.col("field_count_ok")
+    whole = F.coalesce(F.col("field_count_ok"), F.lit(False))
     cols = [F.when(whole, F.col(c)).alias(c) for c in COLUMNS]
     corrupt = F.when(~whole | F.col("_bad_number"), F.col("clean"))
     return parsed.select("file_name", "line_no", *cols, corrupt.alias("corrupt"))
@@ -201,14 +209,14 @@ def reject_summary(lines: DataFrame) -> DataFrame:
         F.max("copies").cast("int").alias("listed"),
         F.count(F.lit(1)).cast("long").alias("lines"),
     )
-    cols = ["file_name", "skipped", "reason", "bad_header"]
+    cols = ["file_name", "skipped", "reason"]
     both = parse_csv(lines).select(*cols).unionByName(json_lines(lines).select(*cols))
     counts = both.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNotNull()).cast("long").alias("bad"),
         F.count_if(~F.col("skipped") & F.col("reason").isNull()).cast("long").alias("good"),
-        F.max("bad_header").alias("bad_header"),
     )
-    out = files.join(counts, "file_name", "left")
+    headers = csv_headers(unique_lines(lines)).select("file_name", "bad_header")
+    out = files.join(counts, "file_name", "left").join(headers, "file_name", "left")
     good = F.coalesce(F.col("good"), F.lit(0)).cast("long")
     bad = F.coalesce(F.col("bad"), F.lit(0)).cast("long")
     return out.select(

@@ -158,15 +158,14 @@ def field_row_problems(rows: list[dict]) -> list[str]:
             weights = [lw["weight"] for lw in labels]
             if any(_is_missing(w) or w < 0 for w in weights):
                 reasons.add("negative_weight")
-            elif sum(weights) <= 0:
+            if sum(w for w in weights if not _is_missing(w)) <= 0:
                 reasons.add("zero_weight_sum")
             continue
         if _is_missing(p1) or _is_missing(p2):
             reasons.add("missing_parameter")
-            continue
-        if fam == "uniform" and p1 >= p2:
+        elif fam == "uniform" and p1 >= p2:
             reasons.add("bad_bounds")
-        if fam in ("normal", "lognormal") and p2 <= 0:
+        if fam in ("normal", "lognormal") and not _is_missing(p2) and p2 <= 0:
             reasons.add("bad_deviation")
     return sorted(reasons)
 

@@ -86,7 +86,7 @@ def test_a_failing_run_stops_no_other_and_a_repeat_replaces(spark, data_root, sc
 
     def flaky(spark, df, *more):
         if not failed:
-            failed.append(run.run_id)
+            failed.append(more[1].run_id)
             raise OSError("disk full")
         write(spark, df.limit(50), *more)
 

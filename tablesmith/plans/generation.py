@@ -279,10 +279,6 @@ def relate_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relate.relate_all(df, spec, "id", draws)
 
 
-def family_columns(spec: TableSpec) -> dict[str, str]:
-    kinds = {Uniform: "uniform", Normal: "normal", LogNormal: "lognormal", Categorical: "categorical"}
-    return {f.name: kinds[type(f.dist)] for f in spec.fields}
-
 
 def demo_chain(df: DataFrame, spec: TableSpec, run: RunConfig, draws: Draws) -> DataFrame:
     """Trends of the spec, then noise and anomalies on salary and gpa by the run's

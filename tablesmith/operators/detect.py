@@ -4,8 +4,8 @@
 within its group: 0.6745 * (ln v - median) / MAD, where MAD is the median
 absolute deviation from the median (Iglewicz and Hoaglin). Multiplicative
 anomalies shift ln v by a constant, so the log scale suits them. Medians come
-from ``percentile_approx`` aggregates per group, joined back as one row per
-group: a group holding a large share of all rows is partially aggregated on
+from ``percentile_approx`` aggregates per group, attached to the rows as one row
+per group: a group holding a large share of all rows is partially aggregated on
 every executor and never gathered into one task, as a window over the group
 would be.
 
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .attach import attach
+
 MEDIAN_ACCURACY = 10000
 CONSISTENCY = 0.6745
 THRESHOLD = 3.5
@@ -28,13 +30,6 @@ REPORT_SCHEMA = (
 )
 
 
-def _stats_join(df: DataFrame, stats: DataFrame, group: str) -> DataFrame:
-    """Left join of one stats row per group value, null groups matching each other."""
-    right = stats.withColumnRenamed(group, "_grp")
-    joined = df.join(right, df[group].eqNullSafe(right["_grp"]), "left")
-    return joined.drop("_grp")
-
-
 def robust_scores(df: DataFrame, value: str, group: str, out: str = "score") -> DataFrame:
     """Add ``out``: the modified z-score of ln(value) within ``group``.
 
@@ -43,10 +38,10 @@ def robust_scores(df: DataFrame, value: str, group: str, out: str = "score") ->
     """
     staged = df.withColumn("_y", F.when(F.col(value) > 0, F.log(F.col(value))))
     med = staged.groupBy(group).agg(F.percentile_approx("_y", 0.5, MEDIAN_ACCURACY).alias("_med"))
-    with_med = _stats_join(staged, med, group)
+    with_med = attach(staged, med, group)
     with_med = with_med.withColumn("_dev", F.abs(F.col("_y") - F.col("_med")))
     mad = with_med.groupBy(group).agg(F.percentile_approx("_dev", 0.5, MEDIAN_ACCURACY).alias("_mad"))
-    scored = _stats_join(with_med, mad, group)
+    scored = attach(with_med, mad, group)
     score = F.when(
         F.col("_mad") > 0, F.lit(CONSISTENCY) * (F.col("_y") - F.col("_med")) / F.col("_mad")
     )

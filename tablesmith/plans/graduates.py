@@ -473,6 +473,17 @@ def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.label_variants(graduates(spark, tables_dir), ["major", "university"])
 
 
+def standard_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """graduates with one spelling per major and university: the most frequent of its variants.
+
+    Writes the table and, beside it, the map from stored to standard spellings.
+    """
+    g, root = graduates(spark, tables_dir), job_dir(spark, "standard_labels")
+    labels.standard_spellings(g, ["major", "university"]).write.parquet(f"{root}/spellings")
+    labels.standardize(g, spark.read.parquet(f"{root}/spellings")).write.parquet(f"{root}/graduates")
+    return spark.read.parquet(f"{root}/graduates")
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations of every pair of numeric columns, pairwise complete."""
     return profile.correlation_matrix(graduates(spark, tables_dir), NUMERIC)

@@ -67,7 +67,7 @@ class FirstCopies:
         ids = new.select("message_id", "arrival_time")
         kept = ids if previous is None else previous.unionByName(ids)
         kept.where(F.col("arrival_time") >= horizon).write.mode("overwrite").parquet(
-            self.seen.version_path(batch_id)
+            self.seen.run_path(0, batch_id)
         )
         new.unpersist()
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import FAST, Draws
 from ..operators import metadata, profile
-from ..session import job_dir, table
+from ..session import job_dir, resolve_path, table
+from ..sources import files
 from ..specs import SpecCatalog
 from . import graduates as grad_jobs
-from .generation import DEMO_RUN
+from .generation import DEMO_RUN, resolve_seed, write_run_record
 
 SEED = 42
 ROWS = 10_000
@@ -92,6 +93,55 @@ def metadata_generate_correlated(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(f"{root}/synthetic")
 
 
+def store_metadata(real: DataFrame, path: str, numeric: list[str], categorical: list[str]) -> None:
+    """Write all that generation needs to know of ``real`` to ``path``: column metadata and correlations."""
+    spark = real.sparkSession
+    metadata.fit(real, numeric, categorical).write.mode("overwrite").parquet(f"{path}/columns")
+    corr = metadata.complete_correlations(real, numeric)
+    rows = [(a, b, float(corr[i, j])) for i, a in enumerate(numeric) for j, b in enumerate(numeric)]
+    pairs = spark.createDataFrame(rows, "a string, b string, correlation double")
+    pairs.coalesce(1).write.mode("overwrite").parquet(f"{path}/correlations")
+
+
+def generate_stored(
+    spark: SparkSession, path: str, rows: int, draws: Draws, preserve_correlations: bool, column_order: list[str] | None = None
+) -> DataFrame:
+    """``rows`` synthetic rows from the metadata at ``path`` alone; numeric columns are independent unless correlations are preserved."""
+    meta = spark.read.parquet(f"{path}/columns")
+    kinds = {r["column"]: r["kind"] for r in meta.select("column", "kind").distinct().collect()}
+    numeric = sorted(c for c, kind in kinds.items() if kind == "numeric")
+    latent = None
+    if preserve_correlations:
+        stored = {(r.a, r.b): r.correlation for r in spark.read.parquet(f"{path}/correlations").collect()}
+        latent = metadata.nearest_correlation(np.array([[stored[a, b] for b in numeric] for a in numeric]))
+    categorical = sorted(c for c, kind in kinds.items() if kind == "categorical")
+    return metadata.synthesize(spark, meta, rows, numeric, categorical, draws, latent=latent, column_order=column_order)
+
+
+def metadata_path_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic graduates for every run with a known format and a positive ``rows_per_table``.
+
+    The metadata is stored first, and generation reads only the store. Each run's table is written in its format, with the seed
+    used beside it.
+    """
+    root = job_dir(spark, "metadata_path")
+    store_metadata(grad_jobs.graduates(spark, tables_dir), f"{root}/metadata", NUMERIC, CATEGORICAL)
+    out = None
+    for run in SpecCatalog.load(spark, tables_dir).runs.values():
+        if run.output_format not in ("parquet", "csv") or run.rows_per_table < 1:
+            continue
+        seed, path = resolve_seed(run.base_seed), f"{resolve_path(root, run.output_path)}/{run.run_id}"
+        rows = generate_stored(spark, f"{root}/metadata", run.rows_per_table, Draws(seed, FAST), run.preserve_correlations, OUTPUT_ORDER)
+        files.write_table(rows, f"{path}/rows", run.output_format, max(1, run.partitions))
+        write_run_record(spark, path, {"run_id": run.run_id, "seed_used": seed})
+        written = files.read_table(spark, f"{path}/rows", run.output_format, rows.schema)
+        written = written.select(F.lit(run.run_id).alias("run_id"), "*")
+        out = written if out is None else out.unionByName(written)
+    if out is None:
+        raise ValueError("no run asks for rows in a known format")
+    return out
+
+
 def calibrate(marginals: list[metadata.Marginal], target: np.ndarray) -> tuple[np.ndarray, list[dict]]:
     """Latent correlations that give the target Pearson correlations under the
     marginals, and the pairs whose target could not be reached."""

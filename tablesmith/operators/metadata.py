@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -189,6 +190,26 @@ def latent_correlation(a: Marginal, b: Marginal, target: float) -> tuple[float,
     return rho, output_correlation(a, b, rho)
 
 
+def step_correlation(
+    counts: np.ndarray, upto: np.ndarray, means: np.ndarray, sizes: np.ndarray, mean: float, spread: float
+) -> float:
+    """The correlation of two normal draws, one turned into ``counts`` by their cumulative shares ``upto``, the other into a normal
+    column, at which count and column are correlated as in the real table.
+
+    ``means`` are the column's means over the ``sizes`` rows of each count, ``mean`` and ``spread`` those of all its rows.
+    """
+    share = np.diff(upto, prepend=0.0)
+    deviation = math.sqrt(max(0.0, (share * counts**2).sum() - (share * counts).sum() ** 2))
+    if not deviation or not spread:
+        return 0.0
+    kept = sizes > 0
+    weight = sizes[kept] / sizes[kept].sum()
+    real = (weight * (counts[kept] - (weight * counts[kept]).sum()) * (means[kept] - mean)).sum() / (deviation * spread)
+    height = np.array([0.0, *[NormalDist().pdf(NormalDist().inv_cdf(p)) if 0 < p < 1 else 0.0 for p in upto]])
+    reach = (counts * (height[:-1] - height[1:])).sum() / deviation
+    return float(np.clip(real / reach, -1, 1))
+
+
 def label_intervals(labels: DataFrame, groups: int = LABEL_GROUPS) -> DataFrame:
     """``label``, ``lo``, ``hi``: consecutive intervals of [0, 1), each as wide as
     the label's share of the total positive weight.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.draws import Draws
-from ..operators import anomalies, current, detect, labels, noise, perturb, profile, relate, trend
+from ..operators import anomalies, current, deal, detect, labels, noise, perturb, profile, relate, trend
 from ..session import job_dir, table
 from ..sources import files
 from ..specs import SpecCatalog
@@ -562,11 +562,10 @@ FROM h
 
 
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """graduates written as Parquet in at most 8 files (twice, to show replacement), read back."""
+    """graduates written as Parquet in at most 8 files, read back."""
     g = graduates(spark, tables_dir)
     out = f"{job_dir(spark, 'graduates_parquet')}/graduates"
     files.write_table(g, out, "parquet", partitions=8)
-    files.write_table(g, out, "parquet", partitions=8)
     return files.read_table(spark, out, "parquet")
 
 
@@ -616,3 +615,17 @@ def relate_multi_source(spark: SparkSession, tables_dir: str) -> DataFrame:
             relate.Source(relate.scored(F.col("university"), scores), 0.3, "university"),
         ],
     )
+
+
+def relate_categorical_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """university dealt out anew so that its score has a rank correlation of 0.4 with gpa, each label keeping its number of rows.
+
+    Rows without gpa or with an unscored university keep theirs.
+    """
+    scores = table(spark, tables_dir, "label_scores").where((F.col("spec_name") == PANEL) & (F.col("field") == "university"))
+    scores = scores.groupBy("label").agg(F.max("score").alias("score"))
+    rows = graduates(spark, tables_dir).select("record_id", "gpa", "university")
+    marked = rows.join(F.broadcast(scores.select(F.col("label").alias("scored"))), F.col("university") == F.col("scored"), "left")
+    among = F.col("gpa").isNotNull() & F.col("scored").isNotNull()
+    dealt = deal.deal_labels(marked.where(among).drop("scored"), "gpa", "university", scores, 0.4, "record_id", Draws(SEED))
+    return dealt.union(marked.where(~among).drop("scored")).select("record_id", "university")

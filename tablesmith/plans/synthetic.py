@@ -4,7 +4,7 @@ and compare a synthetic table with the real one."""
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +28,24 @@ CALIBRATION_TOLERANCE = 0.03
 
 @dataclass(frozen=True)
 class TableProfile:
-    """Which columns of a real table are modelled, and how."""
+    """How the columns of a real table are modelled; every column has one part.
+
+    ``key`` is numbered anew. ``numeric`` columns follow their moments, ``times`` are even between their bounds, ``categorical``
+    ones, of any type, take stored values by their shares. ``texts`` name or describe single rows and are made up.
+    """
 
     name: str
+    key: str
     numeric: list[str]
     categorical: list[str]
+    times: list[str] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
 
 
 REAL_TABLES = [
-    TableProfile("graduates", NUMERIC, CATEGORICAL),
-    TableProfile("customer", ["c_acctbal"], ["c_mktsegment"]),
-    TableProfile("orders", ["o_totalprice"], ["o_orderstatus", "o_orderpriority"]),
+    TableProfile("graduates", "record_id", NUMERIC, CATEGORICAL, ["loaded_at"], ["student_ref", "comment"]),
+    TableProfile("customer", "c_custkey", ["c_acctbal"], ["c_nationkey", "c_mktsegment"], texts=["c_name"]),
+    TableProfile("orders", "o_orderkey", ["o_totalprice"], ["o_custkey", "o_orderstatus", "o_orderdate", "o_orderpriority"]),
 ]
 
 
@@ -143,18 +150,23 @@ def metadata_path_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calibrate(marginals: list[metadata.Marginal], target: np.ndarray) -> tuple[np.ndarray, list[dict]]:
-    """Latent correlations that give the target Pearson correlations under the
-    marginals, and the pairs whose target could not be reached."""
+    """Latent correlations that give the target Pearson correlations under the marginals, and the pairs that miss their target.
+
+    A pair can miss because its marginals cannot reach the target, or because all targets cannot hold together.
+    """
     k = len(marginals)
     latent = np.eye(k)
-    unreachable = []
     for i in range(k):
         for j in range(i + 1, k):
-            rho, reached = metadata.latent_correlation(marginals[i], marginals[j], float(target[i, j]))
-            latent[i, j] = latent[j, i] = rho
+            latent[i, j] = latent[j, i] = metadata.latent_correlation(marginals[i], marginals[j], float(target[i, j]))[0]
+    latent = metadata.nearest_correlation(latent)
+    missed = []
+    for i in range(k):
+        for j in range(i + 1, k):
+            reached = metadata.output_correlation(marginals[i], marginals[j], float(np.clip(latent[i, j], -1, 1)))
             if abs(reached - target[i, j]) > CALIBRATION_TOLERANCE / 3:
-                unreachable.append({"pair": [i, j], "target": float(target[i, j]), "reachable": reached})
-    return metadata.nearest_correlation(latent), unreachable
+                missed.append({"pair": [i, j], "target": float(target[i, j]), "reachable": reached})
+    return latent, missed
 
 
 def metadata_generate_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,27 +259,91 @@ def fidelity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fidelity(grad_jobs.graduates(spark, tables_dir), syn, NUMERIC, CATEGORICAL)
 
 
-def metadata_generate_multi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit each real table and generate ``rows_per_table`` rows for it (one output
-    folder per table, numeric columns correlated as in the real table); returns the
-    fidelity rows of every table, tagged with its name."""
-    catalog = SpecCatalog.load(spark, tables_dir)
-    rows = catalog.runs[DEMO_RUN].rows_per_table
-    root = job_dir(spark, "metadata_multi")
-    reports = []
+def synthesize_table(real: DataFrame, t: TableProfile, rows: int, root: str, preserve_correlations: bool) -> tuple[DataFrame, DataFrame]:
+    """(modelled part of ``real``, synthetic table with its columns and types), the latter and its metadata written to ``root``."""
+    spark = real.sparkSession
+    numeric = [*t.numeric, *t.times]
+    model = real.select(*[F.col(c).cast("double").alias(c) for c in numeric], *[F.col(c).cast("string").alias(c) for c in t.categorical])
+    metadata.fit(model, numeric, t.categorical).write.mode("overwrite").parquet(f"{root}/metadata")
+    meta = spark.read.parquet(f"{root}/metadata")
+    bounds = {r["column"]: r for r in meta.where(F.col("column").isin(t.times)).collect()}
+    even = {c: metadata.Marginal("uniform", r["min"] or 0.0, r["max"] or 0.0) for c, r in bounds.items()}
+    latent = metadata.nearest_correlation(metadata.complete_correlations(model, numeric)) if preserve_correlations else None
+    made = metadata.synthesize(spark, meta, rows, numeric, t.categorical, Draws(SEED, FAST), marginals=even, latent=latent, table_tag=t.name)
+    made = made.withColumns({t.key: F.col("id"), **{c: F.concat(F.lit(f"{c} "), "id") for c in t.texts}})
+    made.select(*[F.col(f.name).cast(f.dataType) for f in real.schema]).write.mode("overwrite").parquet(f"{root}/synthetic")
+    return model, spark.read.parquet(f"{root}/synthetic")
+
+
+def metadata_generate_multi_table(
+    spark: SparkSession, tables_dir: str, preserve_correlations: bool | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Fit each real table and generate ``rows_per_table`` rows with all of its columns, one output folder per table in ``out_root``.
+
+    Numeric columns are correlated as in the real table if ``preserve_correlations`` is set, by default as the demo run says.
+    Returns the fidelity rows of every table, tagged with its name.
+    """
+    run = SpecCatalog.load(spark, tables_dir).runs[DEMO_RUN]
+    preserve = run.preserve_correlations if preserve_correlations is None else preserve_correlations
+    root, out = out_root or job_dir(spark, "metadata_multi"), None
     for t in REAL_TABLES:
-        real = table(spark, tables_dir, t.name)
-        meta = metadata.fit(real, t.numeric, t.categorical)
-        meta.write.mode("overwrite").parquet(f"{root}/{t.name}/metadata")
-        meta = spark.read.parquet(f"{root}/{t.name}/metadata")
-        latent = metadata.nearest_correlation(metadata.complete_correlations(real, t.numeric))
-        syn = metadata.synthesize(spark, meta, rows, t.numeric, t.categorical, Draws(SEED, FAST),
-                                  latent=latent, table_tag=t.name)
-        syn.write.mode("overwrite").parquet(f"{root}/{t.name}/synthetic")
-        syn = spark.read.parquet(f"{root}/{t.name}/synthetic")
-        report = fidelity(real, syn, t.numeric, t.categorical)
-        reports.append(report.select(F.lit(t.name).alias("table"), "*"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+        model, made = synthesize_table(table(spark, tables_dir, t.name), t, run.rows_per_table, f"{root}/{t.name}", preserve)
+        made = made.select(*[F.col(f.name).cast(f.dataType) for f in model.schema])
+        report = fidelity(model, made, [*t.numeric, *t.times], t.categorical).select(F.lit(t.name).alias("table"), "*")
+        out = report if out is None else out.unionByName(report)
     return out
+
+
+def _links(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows (n, customers, balance): how many customers have ``n`` orders, and their mean balance."""
+    per = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(F.count("*").alias("n"))
+    counted = customers.select("c_custkey", "c_acctbal").join(per, "c_custkey", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+    return counted.groupBy("n").agg(F.count("*").alias("customers"), F.avg("c_acctbal").alias("balance"), F.count("c_acctbal").alias("balances"))
+
+
+def metadata_generate_linked(spark: SparkSession, tables_dir: str, customers: int = ROWS) -> DataFrame:
+    """Synthetic customers with their orders; a customer without orders has one row with null order columns.
+
+    The number of orders follows the real customers', and is tied to the account balance by a common normal draw with the
+    correlation that gives the real one. Writes the metadata of both tables, the link between them, and a table for each.
+    """
+    root, draws = job_dir(spark, "metadata_linked"), Draws(SEED, FAST)
+    c, o = table(spark, tables_dir, "customer"), table(spark, tables_dir, "orders")
+    text = {"nationkey": "c_nationkey", "mktsegment": "c_mktsegment"}
+    metadata.fit(c.select("c_acctbal", *[F.col(x).cast("string").alias(n) for n, x in text.items()]), ["c_acctbal"], list(text)).write.parquet(f"{root}/customer_metadata")
+    dated = o.select("o_totalprice", F.col("o_orderdate").cast("date").cast("string").alias("orderdate"), F.col("o_orderstatus").alias("orderstatus"), F.col("o_orderpriority").alias("orderpriority"))
+    order_labels = ["orderstatus", "orderdate", "orderpriority"]
+    metadata.fit(dated, ["o_totalprice"], order_labels).write.parquet(f"{root}/order_metadata")
+    _links(c, o).write.parquet(f"{root}/link")
+
+    meta = spark.read.parquet(f"{root}/customer_metadata")
+    balance = meta.where("kind = 'numeric'").first()
+    link = spark.read.parquet(f"{root}/link").orderBy("n").toPandas()
+    share = link.customers.to_numpy() / link.customers.sum()
+    upto = np.minimum(np.cumsum(share), 1.0)
+    upto[-1] = 1.0
+    rho = metadata.step_correlation(link.n.to_numpy(), upto, link.balance.to_numpy(float), link.balances.to_numpy(), balance["mean"], balance["stddev"])
+    steps = spark.createDataFrame([(int(n), float(a), float(b)) for n, a, b in zip(link.n, [0.0, *upto[:-1]], upto)], "orders long, low double, high double")
+    z = draws.gaussian("id", "customer/balance")
+    other = F.lit(rho) * z + F.lit(float(np.sqrt(1 - rho**2))) * draws.gaussian("id", "customer/orders")
+    made = spark.range(1, customers + 1).select(
+        F.col("id"), (F.lit(balance["mean"] or 0.0) + F.lit(balance["stddev"] or 0.0) * z).alias("acctbal"), F.least(F.greatest(metadata.normal_cdf(other), F.lit(0.0)), F.lit(1 - 1e-12)).alias("u")
+    )
+    made = made.join(F.broadcast(steps), (F.col("u") >= F.col("low")) & (F.col("u") < F.col("high"))).drop("u", "low", "high")
+    for name in text:
+        made = metadata.sample_labels(made, draws.unit("id", f"customer/{name}"), meta.where(F.col("column") == name).select("label", "weight"), name)
+    made = made.select(F.col("id").alias("customer_id"), F.col("nationkey").cast("int"), "acctbal", "mktsegment", "orders")
+    made.write.parquet(f"{root}/customer")
+    made = spark.read.parquet(f"{root}/customer")
+
+    meta = spark.read.parquet(f"{root}/order_metadata")
+    price = meta.where("kind = 'numeric'").first()
+    most = int(link.n.max())
+    rows = made.where("orders > 0").select("customer_id", F.explode(F.sequence(F.lit(1).cast("long"), "orders")).alias("i"))
+    rows = rows.select("customer_id", ((F.col("customer_id") - 1) * most + F.col("i")).alias("id"))
+    for name in order_labels:
+        rows = metadata.sample_labels(rows, draws.unit("id", f"orders/{name}"), meta.where(F.col("column") == name).select("label", "weight"), name)
+    total = F.lit(price["mean"] or 0.0) + F.lit(price["stddev"] or 0.0) * draws.gaussian("id", "orders/price")
+    rows = rows.select("customer_id", F.col("id").alias("order_id"), "orderstatus", total.alias("totalprice"), F.col("orderdate").cast("date"), "orderpriority")
+    rows.write.parquet(f"{root}/orders")
+    return made.drop("orders").join(spark.read.parquet(f"{root}/orders"), "customer_id", "left")

@@ -1,29 +1,19 @@
 """Table sinks and file sources: Parquet and CSV with exact round trips.
 
-CSV options are chosen so that every value survives a write and a read with
-the same schema: nulls are written as nothing and empty strings as ``""``,
-quotes are doubled, leading and trailing spaces are kept, timestamps carry
-microseconds and their offset, and multi-line texts are quoted.
+CSV fields are written so that every value survives a write and a read with the
+same schema: a null is nothing and an empty string ``""``; texts with commas,
+quotes, line breaks or outer spaces are quoted, with quotes doubled; timestamps
+carry microseconds and their offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": TIMESTAMP_FORMAT,
-    "encoding": "UTF-8",
-}
-
 # The null marker on read is a control character that never appears in the
 # data, so an unquoted empty field reads as null and a quoted one as "".
 CSV_READ_OPTIONS = {
@@ -43,6 +33,28 @@ CSV_READ_OPTIONS = {
 FORMATS = ("parquet", "csv")
 
 
+def _quoted(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'^\z|[,"\r\n]|^\s|\s\z'), quoted).otherwise(text)
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as CSV lines in column ``value``; the first of every partition, so of every file, follows the header line."""
+    fields = []
+    for f in df.schema:
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            text = _quoted(value)
+        elif isinstance(f.dataType, TimestampType):
+            text = F.date_format(value, TIMESTAMP_FORMAT)
+        else:
+            text = value.cast("string")
+        fields.append(F.coalesce(text, F.lit("")))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    header = F.when(place == 0, F.lit(",".join(df.columns) + "\n")).otherwise("")
+    return df.select(F.concat(header, F.concat_ws(",", *fields)).alias("value"))
+
+
 def write_table(
     df: DataFrame, path: str, fmt: str = "parquet", partitions: int | None = 8, spread: bool = False
 ) -> None:
@@ -54,7 +66,8 @@ def write_table(
     partitions and moves finished rows to the ``partitions`` writers through
     a shuffle: the better choice when computing rows costs more than moving
     them, as in generation. ``partitions=None`` keeps the input's own
-    parallelism, which suits large outputs.
+    parallelism, which suits large outputs. CSV lines are formatted here and
+    written as text, since Spark's CSV writer leaves outer spaces bare.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}")
@@ -64,11 +77,10 @@ def write_table(
         out = df.repartition(partitions)
     else:
         out = df.coalesce(partitions)
-    writer = out.write.mode("overwrite")
     if fmt == "parquet":
-        writer.parquet(path)
+        out.write.mode("overwrite").parquet(path)
     else:
-        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        csv_lines(out).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_table(

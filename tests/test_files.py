@@ -1,5 +1,7 @@
 """The table sink keeps its file bound whether it coalesces or shuffles to the writers."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,3 +21,16 @@ def test_file_bound_and_round_trip(spark, scratch, spread, fmt):
     assert back.count() == 5000
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
+
+
+def test_csv_fields_are_quoted_where_needed(spark, scratch):
+    texts = ["plain", " outer ", "a,b", 'say "x"', "two\nlines", "", None, "tab\t", '"', "\r", "a\\b", "é ü"]
+    rows = spark.createDataFrame([(i, t, i / 3) for i, t in enumerate(texts)], "id long, text string, x double")
+    files.write_table(rows, f"{scratch}/out", "csv", partitions=1)
+    files.write_table(rows, f"{scratch}/out", "csv", partitions=1)
+    (name,) = [n for n in os.listdir(f"{scratch}/out") if n.startswith("part")]
+    with open(f"{scratch}/out/{name}", encoding="utf-8", newline="") as f:
+        content = f.read()
+    assert content.startswith('id,text,x\n0,plain,0.0\n1," outer ",0.3333333333333333\n2,"a,b",')
+    assert '\n3,"say ""x""",1.0\n4,"two\nlines",' in content and '\n5,"",' in content and "\n6,,2.0\n" in content
+    assert files.read_table(spark, f"{scratch}/out", "csv", rows.schema).orderBy("id").collect() == rows.collect()

@@ -20,6 +20,8 @@ ORDER = 4
 SHARD_ROWS = 4_000_000
 #: Largest set of trusted keys that is sent to all tasks; a larger one is joined by a shuffle.
 KEYS_SENT = 5_000_000
+#: Parts of the trusted text, each scored by a model of the others to find what unseen good text scores.
+FOLDS = 4
 
 
 def _signs(text: str | None):
@@ -40,18 +42,25 @@ def _grams(text: str | None):
 
 
 def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Rows (gram, n): how often each run of four characters occurs in all texts."""
+    """Rows (fold, gram, n): how often each run of four characters occurs in the texts of each fold."""
 
     def count(batches):
         import numpy as np
         import pandas as pd
 
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                grams, n = np.unique(np.concatenate([_grams(t) for t in batch.iloc[at : at + 2000, 0]]), return_counts=True)
-                yield pd.DataFrame({"gram": grams.view(np.int64), "n": n})
+            for fold, own in batch.groupby("fold"):
+                for at in range(0, len(own), 2000):
+                    grams, n = np.unique(np.concatenate([_grams(t) for t in own.iloc[at : at + 2000, 0]]), return_counts=True)
+                    yield pd.DataFrame({"fold": fold, "gram": grams.view(np.int64), "n": n})
 
-    return texts.filter(F.col(text).isNotNull()).select(text).mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = texts.filter(F.col(text).isNotNull()).select(text, _fold(text).alias("fold"))
+    return rows.mapInPandas(count, "fold long, gram long, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n"))
+
+
+def _fold(text: str) -> Column:
+    """The fold of a text; equal texts share one, so that none is scored by a model that knows it."""
+    return F.pmod(F.xxhash64(text), F.lit(FOLDS))
 
 
 def fit(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -60,27 +69,38 @@ def fit(texts: DataFrame, text: str = "text") -> DataFrame:
     Kind ``p`` has the interpolated probability of the run's last character after the others, that of size 0 holds for characters never
     seen; kind ``back`` the weight of shorter runs after a run without a known successor.
     """
-    shared_dir(texts.sparkSession)
-    levels = {ORDER: count_grams(texts, text).checkpoint()}
+    return fit_counts(count_grams(texts, text).withColumn("model", F.lit(0))).drop("model")
+
+
+def fit_counts(counts: DataFrame) -> DataFrame:
+    """Several models at once, with their number in ``model``, from rows (model, gram, n); counts of a run are added up."""
+    shared_dir(counts.sparkSession)
+    levels = {ORDER: counts.groupBy("model", "gram").agg(F.sum("n").alias("n")).checkpoint()}
     for size in range(ORDER - 1, 0, -1):
         tail = F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
-        levels[size] = levels[size + 1].groupBy(tail.alias("gram")).agg(F.count("*").alias("n")).checkpoint()
-    unseen = 1.0 / (levels[1].count() + 1)
-    model = texts.sparkSession.range(1).select(F.lit("p").alias("kind"), F.lit(0).alias("size"), F.col("id").alias("gram"), F.lit(unseen).alias("value"))
-    lower = model.select(F.col("gram").alias("tail"), F.col("value").alias("less"))
+        levels[size] = levels[size + 1].groupBy("model", tail.alias("gram")).agg(F.count("*").alias("n")).checkpoint()
+    model = levels[1].groupBy("model").agg((1 / (F.count("*") + 1)).alias("value"))
+    model = model.select("model", F.lit("p").alias("kind"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("gram"), "value").checkpoint()
+    lower = model.select("model", F.col("gram").alias("tail"), F.col("value").alias("less"))
+    numbers = [r.model for r in model.select("model").collect()]
     for size in range(1, ORDER + 1):
-        some = dict(levels[size].filter("n <= 4").groupBy("n").count().collect())
-        n = [some.get(k, 0) for k in range(1, 5)]
-        y = n[0] / max(1, n[0] + 2 * n[1])
-        cuts = [max(0.1, k - (k + 1) * y * n[k] / n[k - 1]) if n[k - 1] and n[k] else 0.5 * k for k in (1, 2, 3)]
-        cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+        some = {(r.model, r.n): r["count"] for r in levels[size].filter("n <= 4").groupBy("model", "n").count().collect()}
+        cut = F.lit(None).cast("double")
+        for number in numbers:
+            n = [some.get((number, k), 0) for k in range(1, 5)]
+            y = n[0] / max(1, n[0] + 2 * n[1])
+            cuts = [max(0.1, k - (k + 1) * y * n[k] / n[k - 1]) if n[k - 1] and n[k] else 0.5 * k for k in (1, 2, 3)]
+            own = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+            cut = F.when(F.col("model") == number, own).otherwise(cut)
         level = levels[size].withColumn("cut", cut).withColumn("head", F.shiftrightunsigned("gram", 16))
-        heads = level.groupBy("head").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("back"))
+        heads = level.groupBy("model", "head").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("back"))
         tail = F.col("gram").bitwiseAND(F.lit((1 << 16 * (size - 1)) - 1)).alias("tail")
-        runs = level.join(heads, "head").withColumn("tail", tail).join(lower, "tail")
-        runs = runs.select("gram", ((F.col("n") - F.col("cut")) / F.col("all") + F.col("back") * F.col("less")).alias("value")).checkpoint()
-        lower = runs.select(F.col("gram").alias("tail"), F.col("value").alias("less"))
-        model = model.union(runs.select(F.lit("p"), F.lit(size), "gram", "value")).union(heads.select(F.lit("back"), F.lit(size - 1), "head", "back"))
+        runs = level.join(heads, ["model", "head"]).withColumn("tail", tail).join(lower, ["model", "tail"])
+        value = (F.col("n") - F.col("cut")) / F.col("all") + F.col("back") * F.col("less")
+        runs = runs.select("model", "gram", value.alias("value")).checkpoint()
+        lower = runs.select("model", F.col("gram").alias("tail"), F.col("value").alias("less"))
+        model = model.union(runs.select("model", F.lit("p"), F.lit(size), "gram", "value"))
+        model = model.union(heads.select("model", F.lit("back"), F.lit(size - 1), "head", "back"))
     return model.checkpoint()
 
 
@@ -164,21 +184,29 @@ def judge(
 ) -> DataFrame:
     """``docs`` with ``perplexity``, ``limit`` and ``accepted``: whether a text reads like trusted text of its language.
 
-    ``trusted`` holds the keys of trusted documents. All of their texts train the model; a language's limit is ``slack`` times the
-    ``quantile`` of their perplexities. Languages without trusted text, null among them, get the limit of all languages. Blank and null texts
-    are rejected; without any trusted text, all others are accepted. The three columns replace any of their names.
+    ``trusted`` holds the keys of trusted documents. All of their texts train the model. A text that trained a model scores better than
+    unseen text as good, so a language's limit is ``slack`` times the ``quantile`` of the perplexities that its trusted texts have under models
+    of the other folds. Languages without trusted text, null among them, get the limit of all languages. Blank and null texts are rejected;
+    without trusted text in two folds, all others are accepted. The three columns replace any of their names.
     """
+    shared_dir(docs.sparkSession)
     docs = docs.drop("limit", "accepted", "perplexity")
     keys = trusted.select(F.col(key).alias("__trusted")).distinct()
     keys = F.broadcast(keys) if keys.count() <= KEYS_SENT else keys
     good = docs.join(keys, F.col(key) == F.col("__trusted"), "left_semi")
-    model = fit(good, text)
-    scored = perplexity(good.select(F.col(lang).alias("__lang"), F.col(text).alias("__text")), model, "__text")
+    counts = count_grams(good, text).checkpoint()
+    folds = sorted(r.fold for r in counts.select("fold").distinct().collect())
+    # Model k leaves fold k out; the last one has all folds.
+    models = fit_counts(counts.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).filter("model != fold"))
+    good = good.select(F.col(lang).alias("__lang"), F.col(text).alias("__text"))
+    scored = good.limit(0).withColumn("perplexity", F.lit(None).cast("double"))
+    for fold in folds if len(folds) > 1 else []:
+        scored = scored.union(perplexity(good.filter(_fold("__text") == fold), models.filter(F.col("model") == fold), "__text"))
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
     limits = scored.select("__lang", "perplexity").rollup("__lang").agg(limit.alias("limit"), F.grouping("__lang").alias("every")).checkpoint()
     other = limits.filter("every = 1").select("limit").first()
     limits = limits.filter("every = 0 AND __lang IS NOT NULL").select("__lang", F.col("limit").alias("__limit"))
-    out = perplexity(docs, model, text).join(F.broadcast(limits), F.col(lang) == F.col("__lang"), "left")
+    out = perplexity(docs, models.filter(F.col("model") == FOLDS), text).join(F.broadcast(limits), F.col(lang) == F.col("__lang"), "left")
     limit = F.coalesce("__limit", F.lit(other and other[0]).cast("double"), F.lit(float("inf")))
     own = [F.col(c) for c in docs.columns]
     return out.select(*own, "perplexity", limit.alias("limit"), F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("accepted"))

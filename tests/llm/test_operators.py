@@ -138,6 +138,16 @@ def test_perplexity_tells_junk_and_shards_agree(spark):
     assert all(whole[k] is cut[k] is None or abs(whole[k] - cut[k]) < 1e-9 * whole[k] for k in whole)
 
 
+def test_few_trusted_texts_of_a_language_let_unseen_ones_pass(spark):
+    rng = random.Random(6)
+    sounds = {"en": ("bdfgt", "aei"), "es": ("lmnrsñ", "aouéí"), "fi": ("hjkpv", "yäöu")}
+    words = {k: ["".join(rng.choice(c) + rng.choice(v) for _ in range(rng.randint(1, 4))) for _ in range(3000)] for k, (c, v) in sounds.items()}
+    langs = ["en"] * 150 + ["es"] + ["fi"] * 3 + ["es", "fi"] * 50
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words[k], k=80)), k, "s", 1) for i, k in enumerate(langs)], DOCS)
+    got = quality.judge(docs, docs.filter("doc_id < 154").select("doc_id")).filter("doc_id >= 154 AND accepted").groupBy("lang").count()
+    assert min(dict(got.collect()).get(k, 0) for k in ("es", "fi")) >= 45
+
+
 def test_language_of_held_out_texts(spark):
     docs = spark.createDataFrame(texts(200) + [(900, None, "en", "s", 1), (901, "12 !", "en", "s", 1)], DOCS)
     predict = language.predict_language(language.language_profiles(docs.filter("doc_id < 100")))

@@ -2,7 +2,7 @@
 
 Direct identifiers (e-mail and IP addresses, payment cards, phone numbers) are found by patterns. Around them the
 corpus tells which words disclose a value: a word that hardly ever occurs except beside one address identifies its
-owner as well as the address does. The disclosure of a value c by a term t is their pointwise mutual information as a
+owner as well as the address does, wherever it stands. The disclosure of a value c by a term t is their pointwise mutual information as a
 share of the information in c, ``PMI(c, t) / IC(c) = 1 + log2 p(c | t) / IC(c)``: 1 means that t always stands beside c.
 """
 
@@ -28,6 +28,8 @@ WORD = r"\p{L}[\p{L}\p{M}]{2,}+"
 #: Characters read on either side of an identifier.
 CONTEXT = 80
 STEP = 1024
+#: Most disclosing terms that are sent to all tasks; more are joined by a shuffle.
+TERMS_SENT = 500_000
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -92,24 +94,16 @@ def find_identifiers(docs: DataFrame, text: str = "text", into: str = "identifie
     return settled(out.withColumn(into, F.sort_array(F.concat(*found))).drop("__text", *[f"__{k}" for k in KINDS]))
 
 
-def disclosing_terms(found: DataFrame, text: str, generalise: float, remove: float, contexts: int) -> DataFrame:
-    """Rows (digest, terms): for texts by their MD5 digest, the spans of words that disclose an identifier beside them."""
-    mention = found.select(F.md5(F.encode(text, "UTF-8")).alias("digest"), F.explode("__found").alias("i"))
+def disclosing_terms(found: DataFrame, docs: DataFrame, text: str, generalise: float, contexts: int) -> DataFrame:
+    """Rows (term, disclosure): the words, by hash, that disclose an identifier beside them, with the most that they disclose of any."""
+    mention = found.select(F.explode("__found").alias("i"))
     mention = mention.select(
-        "digest", F.concat("i.kind", F.lit(":"), F.regexp_replace(F.lower("i.value"), "[ ()-]", "")).alias("secret"),
-        F.xxhash64("i.before", "i.after").alias("context"),
-        F.explode(F.array(
-            F.struct((F.col("i.start") - F.length("i.before")).alias("at"), F.col("i.before").alias("near")),
-            F.struct(F.col("i.end").alias("at"), F.col("i.after").alias("near")),
-        )).alias("side"),
-    ).select("digest", "secret", "context", "side.at", "side.near")
-    word = settled(_matches(mention, "near", WORD, "words")).select("digest", "secret", "context", "at", F.explode("words").alias("w"))
-    word = word.select(
-        "digest", "secret", "context", F.xxhash64(F.lower("w.value")).alias("term"),
-        (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"), F.col("w.value").alias("value"),
+        F.concat("i.kind", F.lit(":"), F.regexp_replace(F.lower("i.value"), "[ ()-]", "")).alias("secret"),
+        F.xxhash64("i.before", "i.after").alias("context"), F.explode(F.array("i.before", "i.after")).alias("near"),
     )
+    word = mention.select("secret", "context", F.explode(_words("near")).alias("w")).select("secret", "context", F.xxhash64(F.lower("w")).alias("term"))
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), lambda w: F.length(w) > 2)
-    counts = found.select(F.explode(words).alias("w")).groupBy(F.xxhash64("w").alias("term")).agg(F.count("*").alias("n")).checkpoint()
+    counts = docs.select(F.explode(words).alias("w")).groupBy(F.xxhash64("w").alias("term")).agg(F.count("*").alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 1
     beside = word.groupBy("secret", "term", "context").agg(F.count("*").alias("n_beside"))
     beside = beside.groupBy("secret", "term").agg(F.sum("n_beside").alias("n_beside"), F.count("*").alias("contexts"))
@@ -117,10 +111,34 @@ def disclosing_terms(found: DataFrame, text: str, generalise: float, remove: flo
     share = F.least(F.col("n_beside") / F.col("n"), F.lit(1.0))
     risk = beside.filter(F.col("contexts") >= contexts).join(width, "secret").join(counts, "term")
     risk = risk.withColumn("disclosure", 1 + F.log2(share) / F.greatest(F.log2(total / F.col("width")), F.lit(1.0)))
-    risk = risk.filter(F.col("disclosure") >= generalise).select("secret", "term", "disclosure")
-    kind = F.when(F.col("disclosure") >= remove, "removed").otherwise("general")
-    span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", kind.alias("kind"), "value")
-    return word.join(risk, ["secret", "term"]).groupBy("digest").agg(F.collect_set(span).alias("terms"))
+    return risk.filter(F.col("disclosure") >= generalise).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def _marked(found: DataFrame, docs: DataFrame, text: str, risk: DataFrame, remove: float) -> DataFrame:
+    """``found`` with ``__terms``: the spans of all words of each text that are in ``risk``, wherever they stand."""
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    n = risk.count()
+    if not n:
+        return found.withColumn("__terms", none)
+    risk = F.broadcast(risk) if n <= TERMS_SENT else risk
+    word = docs.select(F.md5(F.encode(text, "UTF-8")).alias("__digest"), F.posexplode(_words(text)).alias("at", "w"))
+    word = word.select("__digest", "at", F.xxhash64(F.lower("w")).alias("term")).join(risk, "term")
+    kind = F.when(F.col("disclosure") >= remove, "removed").otherwise("general").alias("kind")
+    places = word.groupBy("__digest").agg(F.collect_set(F.struct("at", kind)).alias("__places"))
+    out = found.withColumn("__own", F.md5(F.encode(text, "UTF-8"))).join(places, F.col("__own") == F.col("__digest"), "left")
+    out = out.withColumn("__read", F.when(F.col("__places").isNotNull(), F.col(text)).otherwise(""))
+    out = settled(_matches(out, "__read", WORD, "__words"))
+
+    def span(place: Column) -> Column:
+        w = F.get("__words", place["at"])
+        return F.struct(w["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), w["end"].alias("end"), place["kind"].alias("kind"), w["value"].alias("value"))
+
+    terms = F.coalesce(F.transform("__places", span), none)
+    return out.withColumn("__terms", terms).drop("__own", "__digest", "__places", "__read", "__words")
 
 
 def _redact(text: Column, blocks: str, spans: str, ends: str) -> Column:
@@ -146,19 +164,18 @@ def sanitize(
 ) -> DataFrame:
     """``docs`` with ``spans``, what was found in each text, and ``clean_text``, the text without it.
 
-    Identifiers are replaced by their kind. Words beside an identifier that disclose it by at least ``remove`` are
-    removed, by at least ``generalise`` replaced by a general term; both need as many different contexts as ``contexts``,
-    so copies of one text are no evidence. Texts without identifiers stay as they are, null texts stay null. Spans have
+    Identifiers are replaced by their kind. Words that disclose an identifier of the corpus by at least ``remove`` are
+    removed from all texts, by at least ``generalise`` replaced by a general term; both must stand beside it in as many
+    different contexts as ``contexts``, so copies of one text are no evidence. Other text stays as it is, null texts stay null. Spans have
     start, end (code points, exclusive), kind and value, by start, then kind. Both columns replace any of their names.
     """
     shared_dir(docs.sparkSession)
     found = find_identifiers(docs, text, "__found")
-    terms = disclosing_terms(found, text, generalise, remove, contexts).toDF("__digest", "__terms")
-    out = found.withColumn("__own", F.md5(F.encode(text, "UTF-8"))).join(terms, F.col("__own") == F.col("__digest"), "left")
+    risk = disclosing_terms(found, docs, text, generalise, contexts).checkpoint()
+    out = _marked(found, docs, text, risk, remove)
     base = F.transform("__found", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"], s["value"]))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
-    out = out.withColumn("spans", F.sort_array(F.concat(base, F.coalesce("__terms", none))))
+    out = out.withColumn("spans", F.sort_array(F.concat(base, "__terms")))
     out = out.withColumn("__blocks", F.when(F.size("spans") > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STEP}}}"), F.lit(0))))
     out = out.withColumn("__ends", F.when(F.size("spans") > 0, _running(F.transform("spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b))))
     out = out.withColumn("clean_text", _redact(F.col(text), "__blocks", "spans", "__ends"))
-    return out.drop("__found", "__terms", "__own", "__digest", "__blocks", "__ends")
+    return out.drop("__found", "__terms", "__blocks", "__ends")

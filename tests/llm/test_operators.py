@@ -114,6 +114,16 @@ def test_words_that_disclose_an_address_go(spark):
     assert all(got[i] == text for i, text in other)
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    far = "about the item from the desk " * 10
+    rows = [(i, f"note {'abcdefgh'[i] * 5} from Quillon Varga qv@example.org about the item {far} é Quillon left") for i in range(8)]
+    rows += [(10, f"{far}\U0001f600 then Varga, QUILLON came"), (11, None)] + [(100 + i, f"note {i} {far}" * 40) for i in range(40)]
+    got = {r.doc_id: r for r in sanitize.sanitize(spark.createDataFrame(rows, "doc_id int, text string"), generalise=0.8).collect()}
+    assert not any(name in (r.clean_text or "").lower() for r in got.values() for name in ("quillon", "varga"))
+    assert all(r.text[s.start : s.end] == s.value for r in got.values() for s in r.spans or [])
+    assert got[10].clean_text.startswith(far) and got[10].clean_text.endswith(" came") and got[100].clean_text == got[100].text
+
+
 def test_mixing_meets_the_weights(spark):
     docs = spark.createDataFrame([(i, "x" * 100, "en", "big" if i % 10 else None, 100) for i in range(20_000)], DOCS)
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0), ("absent", 5.0)], "source string, weight double")

@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-Each pass hashes every vector to the signs of random projections, orders the vectors of a label by these bits, and compares each with
+Each pass hashes every vector, seen from the centre of its label, to the signs of random projections, orders the vectors of a label by these bits, and compares each with
 its next neighbours. Pairs that are near enough are linked, and the links of all passes are joined to groups. Within a group, every
 vector's links are then counted exactly, block against block.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.graph import components, local_roots
-from tablesmith.llm.vectors import units, usable_vectors
+from tablesmith.llm.vectors import matrix, units, usable_vectors
 from tablesmith.session import shared_dir
 
 #: Neighbours that a pass compares each vector with.
@@ -22,20 +22,61 @@ WINDOW = 32
 MISS = 1e-4
 #: Vectors of a group that are compared as one block.
 BLOCK = 1000
+#: Vectors of a label, about, that show its centre and how crowded it is.
+SAMPLE = 2000
+#: Most labels whose centres are sent to all tasks; more are joined by a shuffle.
+CENTRES_SENT = 5000
 
 
-def passes_needed(rows: int, least: float) -> int:
+def passes_needed(unit, rows: int, least: float) -> int:
     """How many passes find a pair of cosine ``least`` among ``rows`` vectors of a label but for a chance of ``MISS``.
 
-    Two vectors at an angle share a random bit with chance 1 - angle/pi, and meet in a window once they share as many leading bits as
-    divide the rows into windows.
+    ``unit`` is a sample of them, at length 1. Two vectors at an angle, seen from the centre, share a random bit with chance
+    1 - angle/pi. A pair meets in a window once it shares so many leading bits that no more than a window of other vectors
+    share them too; the sample tells how many do. Near vectors do not count as others, since a link to any of them joins the same
+    group; a vector with many of them meets one in most windows.
     """
-    bits = max(0.0, math.log2(max(1, rows) / WINDOW)) + 1
-    meet = (1 - math.acos(least) / math.pi) ** bits
-    return max(1, math.ceil(math.log(MISS) / math.log(1 - meet)))
+    import numpy as np
+
+    apart = unit - unit.mean(0)
+    radius = np.maximum(np.linalg.norm(apart, axis=1), 1e-12)
+    apart /= radius[:, None]
+    some = slice(0, SAMPLE // 2)
+    near = unit[some] @ unit.T >= least
+    share = np.where(near, 0, 1 - np.arccos(np.clip(apart[some] @ apart.T, -1, 1)) / np.pi)
+    bits, crowd = np.full(len(share), 64), np.ones_like(share)
+    for n in range(64):
+        bits[(bits == 64) & (crowd.sum(1) * rows / len(unit) <= WINDOW)] = n
+        crowd *= share
+    bit = 1 - np.arccos(np.clip(1 - (1 - least) / radius[some] ** 2, 0, 1)) / np.pi
+    meet = np.maximum(bit ** (bits + 1), 1 - (1 - (near.sum(1) - 1).clip(0) / len(unit)) ** WINDOW)
+    miss = np.log1p(-np.minimum(meet, 1 - 1e-9))
+    low, high = 0, math.ceil(math.log(MISS) / miss.max())
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if np.exp(miss * middle).mean() <= MISS else (middle, high)
+    return high
+
+
+def _centres(points: DataFrame, least: float) -> DataFrame:
+    """Rows (label, size, centre, passes) for the labels and sizes with more vectors than a window holds."""
+
+    def measure(rows):
+        import pandas as pd
+
+        unit = units(rows.vector.tolist())
+        passes = passes_needed(unit, int(rows.total.iloc[0]), least)
+        return pd.DataFrame({"label": rows.label.iloc[:1], "size": rows["size"].iloc[:1], "centre": [unit.mean(0).tobytes()], "passes": passes})
+
+    totals = points.groupBy("label", "size").agg(F.count("*").alias("total")).filter(F.col("total") > WINDOW + 1).checkpoint()
+    totals = F.broadcast(totals) if totals.count() <= 20 * CENTRES_SENT else totals
+    some = points.join(totals, ["label", "size"]).filter(F.pmod(F.xxhash64("key"), F.col("total")) < SAMPLE)
+    kind = points.schema["label"].dataType.simpleString()
+    some = some.select("label", "size", "total", "vector").groupBy("label", "size")
+    return some.applyInPandas(measure, f"label {kind}, size int, centre binary, passes int").checkpoint()
 
 
-def _links(points: DataFrame, least: float, passes: int, seed: int) -> DataFrame:
+def _links(points: DataFrame, least: float, seed: int) -> DataFrame:
     """Links (a, b) between near vectors that some pass puts side by side, a spanning forest for each stretch of rows."""
 
     def hashed(batches):
@@ -44,11 +85,12 @@ def _links(points: DataFrame, least: float, passes: int, seed: int) -> DataFrame
 
         for batch in batches:
             for size, rows in batch.groupby("size"):
-                unit = units(rows.vector.tolist())
-                for k in range(passes):
+                unit = units(rows.vector.tolist()) - matrix(rows.centre.tolist())
+                for k in range(rows.passes.max()):
+                    own = rows.passes.to_numpy() > k
                     planes = np.random.default_rng([seed, k, size]).normal(size=(size, 64))
-                    code = np.packbits(unit @ planes > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
-                    yield rows.assign(turn=k, code=code)[["turn", "label", "size", "code", "key", "vector"]]
+                    code = np.packbits(unit[own] @ planes > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
+                    yield rows[own].assign(turn=k, code=code)[["turn", "label", "size", "code", "key", "vector"]]
 
     def compared(batches):
         import numpy as np
@@ -70,7 +112,12 @@ def _links(points: DataFrame, least: float, passes: int, seed: int) -> DataFrame
 
     kind = points.schema["label"].dataType.simpleString()
     order = ["turn", "label", "size", "code", "key"]
-    rows = points.select("key", "vector", "size", "label").mapInPandas(hashed, f"turn int, label {kind}, size int, code long, key long, vector binary")
+    centres = _centres(points, least)
+    centres = F.broadcast(centres) if centres.count() <= CENTRES_SENT else centres
+    # Fewer vectors than a window holds all meet in one pass, in any order.
+    centre, passes = F.coalesce("centre", "vector").alias("centre"), F.coalesce("passes", F.lit(1)).alias("passes")
+    rows = points.join(centres, ["label", "size"], "left").select("key", "vector", "size", "label", centre, passes)
+    rows = rows.mapInPandas(hashed, f"turn int, label {kind}, size int, code long, key long, vector binary")
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compared, "a long, b long")
 
 
@@ -120,8 +167,7 @@ def group_near_vectors(
     points = rows.groupBy("digest").agg(
         F.min("key").alias("key"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("vector", "size", "label")]
     ).checkpoint()
-    most = points.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    groups = components(_links(points, least, passes_needed(most, least), seed)).select(F.col("node").alias("key"), "component")
+    groups = components(_links(points, least, seed)).select(F.col("node").alias("key"), "component")
     near = points.drop("digest").join(_counts(points, groups, least), "key", "left").join(groups, "key", "left")
     near = near.select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "key").alias("component"))
     near = near.groupBy("key").agg(F.max("n_links").alias("n_links"), F.min("component").alias("component"))

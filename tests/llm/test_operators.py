@@ -254,6 +254,21 @@ def test_near_vectors_are_those_of_brute_force(spark, monkeypatch):
     assert all((got[i].n_links, got[i].component) == (0, i) for i in odd)
 
 
+def test_near_pairs_are_found_among_vectors_of_one_direction(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(4000, 64)) / 8 * 0.5
+    x[:, 0] += 1
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    side = rng.normal(size=(1000, 64))
+    side -= (side * x[:1000]).sum(1)[:, None] * x[:1000]
+    x[1000:2000] = 0.935 * x[:1000] + (1 - 0.935**2) ** 0.5 * side / np.linalg.norm(side, axis=1)[:, None]
+    near = x @ x.T >= 0.93
+    np.fill_diagonal(near, False)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vector_copies.group_near_vectors(df, 0.93).collect()}
+    assert [got[i] for i in range(len(x))] == near.sum(1).tolist()
+
+
 def test_nearest_vectors(spark):
     rows, odd, df = vectors(spark)
     x, ids = np.array([r[1] for r in rows]), np.array([r[0] for r in rows])

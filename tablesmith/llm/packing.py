@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.tokens import encoder
+from tablesmith.llm.tokens import encoded
 from tablesmith.session import job_dir, shared_dir
 
 #: Pieces that one task packs together in the first round.
@@ -28,22 +28,21 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int, ke
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encode, end, row = encoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows, out = batch.slice(at, 1000), []
-                for i, ids in enumerate(encode(rows.column(1).to_pylist())):
-                    ids += end
-                    n = len(ids) // 4
-                    cuts = [0, *range((n - 1) % size + 1, n + 1, size)]
-                    out += [(i, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                of, piece, start, length, ids = zip(*out)
-                numbers = pa.array(range(row, row + len(out)), pa.int64())
-                row += len(out)
-                yield pa.record_batch(
-                    [numbers, rows.column(0).take(pa.array(of)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int32()), pa.array(ids, pa.binary())],
-                    ["row", key, "piece", "start", "length", "ids"],
-                )
+        row = TaskContext.get().partitionId() << 40
+        for rows, ids, ends in encoded(batches, tokenizer, end_id):
+            n = np.diff(ends)
+            pieces, first = -(-n // size), (n - 1) % size + 1
+            of = np.repeat(np.arange(len(n)), pieces)
+            piece = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = np.where(piece > 0, first[of] + (piece - 1) * size, 0)
+            cuts = np.append(ends[of] + start, ends[-1]).astype(np.int32) * 4
+            parts = pa.BinaryArray.from_buffers(pa.binary(), len(of), [None, pa.py_buffer(cuts), pa.py_buffer(ids.astype("<u4"))])
+            numbers = pa.array(row + np.arange(len(of)), pa.int64())
+            row += len(of)
+            yield pa.record_batch(
+                [numbers, rows.column(0).take(pa.array(of)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(np.diff(cuts) // 4, pa.int32()), parts],
+                ["row", key, "piece", "start", "length", "ids"],
+            )
 
     path = f"{job_dir(docs.sparkSession, 'pieces')}/table"
     docs.select(key, text).mapInArrow(cut, schema).write.option("compression", "zstd").parquet(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesmith.llm.tokens import encoder
+from tablesmith.llm.tokens import encoded
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -21,24 +21,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     """
     schema = f"{key} {docs.schema[key].dataType.simpleString()}, part int, place long, ids array<int>"
 
-    def encoded(batches):
+    def rows_of(batches):
         import numpy as np
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encode, end, place, part = encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 0, TaskContext.get().partitionId()
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.slice(at, 1000)
-                ids = [x + end for x in encode(rows.column(1).to_pylist())]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                places = pa.array(place + ends[:-1], pa.int64())
-                yield pa.record_batch([rows.column(0), pa.array(np.full(len(ids), part, np.int32)), places, lists], [key, "part", "place", "ids"])
-                place += int(ends[-1])
+        place, part = 0, TaskContext.get().partitionId()
+        for rows, ids, ends in encoded(batches, tokenizer, end_id):
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))
+            places = pa.array(place + ends[:-1], pa.int64())
+            yield pa.record_batch([rows.column(0), pa.array(np.full(len(rows), part, np.int32)), places, lists], [key, "part", "place", "ids"])
+            place += int(ends[-1])
 
     order = [F.col(key), F.xxhash64(text)]
-    rows = docs.select(key, text).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encoded, schema)
+    rows = docs.select(key, text).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(rows_of, schema)
     options = {"orc.bloom.filter.columns": key, "orc.create.index": "true", "orc.row.index.stride": "1000", "compression": "zstd"}
     rows.write.options(**options).orc(path)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -74,22 +74,24 @@ def synthetic_nearest_real(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_real(made, real, NUMERIC)
 
 
-def detection_scores(rows: DataFrame, columns: list[str], folds: int = FOLDS) -> DataFrame:
-    """``rows`` (label 1 for synthetic, 0 for real; person) with ``score``, how likely a row is synthetic.
+def detection_scores(rows: DataFrame, columns: list[str], root: str, folds: int = FOLDS) -> DataFrame:
+    """``rows`` (label 1 for synthetic, 0 for real; person) with ``score``, how likely a row is synthetic, written to ``root``/scores.
 
     The model is a random forest over the values and their distances from round numbers. Rows of one person are in the same part,
-    and no part is scored by a model that saw it.
+    and no part is scored by a model that saw it. Each model is stored and read back before it scores its part: a stored model holds
+    its trees alone, not the plan and summary of its training, which tasks cannot always be sent.
     """
     rough = [F.abs(F.col(c) * 10**d - F.round(F.col(c) * 10**d)).alias(f"{c}_{d}") for c in columns for d in (0, 1, 2)]
     names = [*columns, *[f"{c}_{d}" for c in columns for d in (0, 1, 2)]]
     staged = rows.select("*", *rough).withColumn("fold", F.pmod(F.xxhash64("person"), F.lit(folds)))
     staged = VectorAssembler(inputCols=names, outputCol="features").transform(staged).select(*rows.columns, "fold", "features").persist()
-    forest, out = RandomForestClassifier(numTrees=20, maxDepth=6, seed=synthetic.SEED), None
+    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=synthetic.SEED)
     for k in range(folds):
-        scored = forest.fit(staged.where(F.col("fold") != k)).transform(staged.where(F.col("fold") == k))
-        scored = scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
-        out = scored if out is None else out.union(scored)
-    return out
+        forest.fit(staged.where(F.col("fold") != k)).save(f"{root}/models/{k}")
+        scored = RandomForestClassificationModel.load(f"{root}/models/{k}").transform(staged.where(F.col("fold") == k))
+        scored.select(*rows.columns, vector_to_array("probability")[1].alias("score")).write.parquet(f"{root}/scores/part={k}")
+    staged.unpersist()
+    return rows.sparkSession.read.parquet(f"{root}/scores").select(*rows.columns, "score")
 
 
 def synthetic_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +103,7 @@ def synthetic_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     real, made = _tables(spark, tables_dir, root)
     real = real.select(F.lit("real").alias("origin"), F.col("record_id").alias("row_id"), F.lit(0.0).alias("label"), F.col("student_ref").alias("person"), *NUMERIC)
     made = made.select(F.lit("synthetic").alias("origin"), F.col("id").alias("row_id"), F.lit(1.0).alias("label"), F.col("id").cast("string").alias("person"), *NUMERIC)
-    detection_scores(real.union(made), NUMERIC).select("origin", "row_id", "label", "score").write.parquet(f"{root}/scores")
-    scores = spark.read.parquet(f"{root}/scores")
+    scores = detection_scores(real.union(made), NUMERIC, root)
     chance = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scores)
     spark.createDataFrame([(chance,)], "probability double").write.json(f"{root}/report")
     return scores.select("origin", "row_id", "score")

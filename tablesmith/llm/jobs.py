@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import language, mixing, neighbours, packing, quality, sanitize, simhash, token_files, vector_copies, warc
+from tablesmith.llm import language, mixing, neighbours, packing, quality, sanitize, shards, simhash, token_files, vector_copies, warc
 from tablesmith.session import job_dir, table
 
 
@@ -105,6 +105,17 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document stands in eight shards of nearly equal size, written and read back."""
+    path = job_dir(spark, "shards")
+    shards.write_shards(table(spark, tables_dir, "documents"), path, shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return shards.read_shards(spark, path).select(
+        "doc_id", shards.bytes_of(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        F.col("shard").cast("int").alias("shard"), F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def tokenizer_file(folder: str | None, name: str) -> str:
     """The text of a tokenizer definition in ``folder``, by default that named by TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")

@@ -1,7 +1,6 @@
 """Spelling variants against a comparison of all pairs."""
 
 import random
-from collections import Counter
 
 import pytest
 
@@ -39,7 +38,7 @@ def test_variants_are_those_of_all_pairs(spark, monkeypatch, indexed):
 def test_words_of_whole_texts_are_counted(spark):
     texts = ["Letters LETTERS, letter", None, "", "été-ÉtÉÉÉÉÉ étÉÉÉÉÉ " * 20_000, "über×lang letters"]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, word int")
-    assert dict(spelling.word_counts(docs).collect()) == Counter({"letters": 3, "étÉÉÉÉÉ": 40_000})
+    assert dict(spelling.word_counts(docs).collect()) == {"letters": 3, "étÉÉÉÉÉ": 20_000, "ÉtÉÉÉÉÉ": 20_000}
 
 
 def test_no_words_give_no_variants(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.draws import FAST, Draws
-from ..operators import metadata, profile
+from ..operators import dependent, metadata, profile
 from ..session import job_dir, resolve_path, table
 from ..sources import files
 from ..specs import SpecCatalog
@@ -100,6 +100,14 @@ def metadata_generate_correlated(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(f"{root}/synthetic")
 
 
+def metadata_generate_dependent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic graduates whose labels, numbers and nulls depend on each other as in the real table, from a stored model alone."""
+    root = job_dir(spark, "metadata_dependent")
+    dependent.fit(grad_jobs.graduates(spark, tables_dir), NUMERIC, CATEGORICAL, f"{root}/model")
+    dependent.generate(spark, f"{root}/model", ROWS, Draws(SEED, FAST)).select("id", *OUTPUT_ORDER).write.parquet(f"{root}/synthetic")
+    return spark.read.parquet(f"{root}/synthetic")
+
+
 def store_metadata(real: DataFrame, path: str, numeric: list[str], categorical: list[str]) -> None:
     """Write all that generation needs to know of ``real`` to ``path``: column metadata and correlations."""
     spark = real.sparkSession

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import current, ordered
 from ..operators.keyed import KeyedTable
 from ..session import job_dir, table
-from ..sources import intake
+from ..sources import conformance, intake
 from . import graduates as grad_jobs
 
 FIELDS = ["age", "gpa", "salary", "major", "university", "graduation_year"]
@@ -35,6 +35,12 @@ def payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake.parse_events(events(spark, tables_dir)).select(*intake.PARSED_COLUMNS)
 
 
+def schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every way in which an upsert's payload departs from the registered schema of its version, retries included."""
+    upserts = events(spark, tables_dir).where(intake.normalized_op(F.col("op")) == "upsert").select("topic_partition", "offset", "schema_version", "payload")
+    return conformance.violations(upserts, table(spark, tables_dir, "payload_schemas")).drop("payload")
+
+
 def winners(parsed: DataFrame) -> DataFrame:
     """Per student the winning valid event (latest event_time, then arrival,
     partition, offset), deletes included. ``parsed`` must carry arrival_time."""

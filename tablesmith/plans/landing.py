@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import current
 from ..operators.keyed import KeyedTable
 from ..session import job_dir, table
 from ..sources import landing
@@ -260,3 +261,26 @@ LEFT JOIN heads hd USING (file_name)
 LANDING_STREAM_INGEST_SQL = (
     "SELECT * FROM (" + CSV_LANDING_INGEST_SQL + ") UNION ALL SELECT * FROM (" + JSON_LANDING_INGEST_SQL + ")"
 )
+
+
+def delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every announced or landed file with its last announcement, the lines that landed, and whether all of them did."""
+    told = current.latest(table(spark, tables_dir, "landing_manifest"), "file_name", ["announced_at"], values=["expected_lines"])
+    landed = lines(spark, tables_dir).select("file_name", "line_no").distinct().groupBy("file_name").agg(F.count("*").alias("landed"))
+    expected, n = F.col("expected_lines"), F.coalesce("landed", F.lit(0))
+    status = (
+        F.when(F.col("announced_at").isNull(), "unannounced").when(n == 0, "missing").when(expected.isNull(), "uncounted")
+        .when(n < expected, "short").when(n > expected, "long").otherwise("complete")
+    )
+    return told.join(landed, "file_name", "full").select("file_name", "announced_at", "expected_lines", n.alias("landed_lines"), status.alias("status"))
+
+
+LANDING_DELIVERY_CHECK_SQL = """
+WITH told AS (
+  SELECT * FROM landing_manifest QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY announced_at DESC) = 1),
+landed AS (SELECT file_name, count(DISTINCT line_no) AS n FROM landing_lines GROUP BY file_name)
+SELECT coalesce(t.file_name, l.file_name) AS file_name, announced_at, expected_lines, coalesce(n, 0) AS landed_lines,
+       CASE WHEN announced_at IS NULL THEN 'unannounced' WHEN n IS NULL THEN 'missing' WHEN expected_lines IS NULL THEN 'uncounted'
+            WHEN n < expected_lines THEN 'short' WHEN n > expected_lines THEN 'long' ELSE 'complete' END AS status
+FROM told t FULL JOIN landed l ON t.file_name = l.file_name
+"""

@@ -13,6 +13,7 @@ from ..operators.keyed import KeyedTable
 from ..plans.intake import INTAKE_PAYLOAD_PARSE_SQL
 from ..sources import intake
 from . import intake as intake_stream
+from .flags import SalaryFlags
 from .landing import LandingIngest
 from .perturb import perturb_values
 from .sinks import run_each_batch, run_to_files
@@ -83,6 +84,13 @@ def ingest_landing(spark: SparkSession, lines: DataFrame, root: str) -> DataFram
     return job.good_rows()
 
 
+def flag_salaries(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Salaries that jump or drop sharply against the same student's previous one."""
+    job = SalaryFlags(spark, f"{root}/table")
+    run_each_batch(events, job.handle, f"{root}/checkpoint")
+    return job.result()
+
+
 STREAM_PERTURB_SQL = """
 WITH d AS (
   SELECT event_id, ts, value,
@@ -131,3 +139,19 @@ SELECT topic_partition, "offset", message_id, event_time, student_ref, age, gpa,
 FROM d
 """
 )
+
+# Salaries at least 3 times or at most 0.3 times the previous one of the same student and currency, which arrived at most 7 days before.
+STREAM_ANOMALY_FLAGS_SQL = (
+    "WITH parsed AS (" + INTAKE_PAYLOAD_PARSE_SQL + "), firsts AS (" + STREAM_DEDUP_MESSAGES_SQL + """),
+s AS (
+  SELECT p.message_id, p.student_ref, f.arrival_time, p.currency, p.salary, lag(p.salary) OVER w AS previous_salary, lag(f.arrival_time) OVER w AS previous_time
+  FROM parsed p JOIN firsts f USING (topic_partition, "offset")
+  WHERE p.valid AND p.op = 'upsert' AND p.salary > 0
+  WINDOW w AS (PARTITION BY p.student_ref, p.currency ORDER BY f.arrival_time, topic_partition, "offset"))
+SELECT message_id, student_ref, arrival_time, currency, previous_salary, salary,
+       CASE WHEN salary >= 3.0::double * previous_salary THEN 'spike' ELSE 'dip' END AS kind
+FROM s
+WHERE previous_time >= arrival_time - INTERVAL 7 DAY
+  AND (salary >= 3.0::double * previous_salary OR salary <= 0.3::double * previous_salary)
+"""
+)

@@ -38,6 +38,7 @@ CASES = [
     (landing.json_ingest, landing.JSON_LANDING_INGEST_SQL),
     (landing.reject_summary, landing.LANDING_REJECT_SUMMARY_SQL),
     (landing.merge_current, landing.LANDING_MERGE_CURRENT_SQL),
+    (landing.delivery_check, landing.LANDING_DELIVERY_CHECK_SQL),
 ]
 
 

@@ -80,8 +80,7 @@ def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is accepted."""
-    judged = quality.judge(table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir))
-    return judged.select("doc_id", "lang", "perplexity", "limit", "accepted")
+    return quality.judge(table(spark, tables_dir, "documents"), trusted_documents(spark, tables_dir), columns=["doc_id", "lang"])
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

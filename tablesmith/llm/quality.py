@@ -1,23 +1,26 @@
 """Text quality by the perplexity of a character model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model of 4 characters. Its counts and probabilities are DataFrames. To
-score texts, they are joined with it in shards: runs of characters with the same two before the last need the same rows,
-so each shard scores its runs of every text, and the sums are added up.
+The model is an interpolated modified Kneser-Ney model of 5 characters. Its counts and probabilities are DataFrames that grow with the
+trusted text. To score texts, their runs of characters are counted and joined with it. The most frequent runs, a fixed number of them, are
+looked up where the texts are read; all others are shuffled to the part of the model that they need, and their sums come back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesmith.llm.letters import codes, squeezed, tables
-from tablesmith.session import shared_dir
-
-ORDER = 4
-#: Rows of the model that are sent to the tasks at once.
-SHARD_ROWS = 4_000_000
+from tablesmith.session import job_dir, shared_dir
+
+#: Characters in a run, and bits for each.
+ORDER, BITS = 5, 12
+#: Most frequent runs that are sent to all tasks.
+HEAD = 1 << 18
+#: Parts of the model, and runs that one task looks up in a part at a time, about.
+SHARDS, SOUGHT = 64, 1_000_000
+#: Characters that are turned into runs at a time; a longer text is taken alone.
+SHARE = 2_000_000
 #: Largest set of trusted keys that is sent to all tasks; a larger one is joined by a shuffle.
 KEYS_SENT = 5_000_000
 #: Parts of the trusted text, each scored by a model of the others to find what unseen good text scores.
@@ -25,24 +28,38 @@ FOLDS = 4
 
 
 def _signs(text: str | None):
-    """A text's characters as 16-bit numbers; those beyond the basic plane share the private-use area."""
+    """A text's characters as 12-bit numbers; those beyond the first 2048 share the upper half by their remainders."""
     import numpy as np
 
     x = tables()[1][codes(text)]
-    return squeezed(np.where(x > 0xFFFF, 0xE000 + x % 6400, x), 32)
+    return squeezed(np.where(x < 0x800, x, 0x800 + x % 0x800), 32)
 
 
 def _grams(text: str | None):
-    """All runs of four characters, with blanks before the text, as 64-bit numbers."""
+    """All runs of five characters, with blanks before the text, as 64-bit numbers."""
     import numpy as np
 
-    x = np.concatenate([np.full(2, 32, np.uint64), _signs(text)])
-    a, b, c = (np.uint64(s) for s in (48, 32, 16))
-    return x[:-3] << a | x[1:-2] << b | x[2:-1] << c | x[3:]
+    x = np.concatenate([np.full(ORDER - 2, 32, np.int64), _signs(text).astype(np.int64)])
+    runs = np.zeros(len(x) - ORDER + 1, np.int64)
+    for i in range(ORDER):
+        runs = runs << BITS | x[i : len(runs) + i]
+    return runs
+
+
+def _shares(texts):
+    """Slices of a list of texts with about ``SHARE`` characters each."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= SHARE:
+            yield texts[start : i + 1]
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield texts[start:]
 
 
 def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Rows (fold, gram, n): how often each run of four characters occurs in the texts of each fold."""
+    """Rows (fold, gram, n): how often each run of five characters occurs in the texts of each fold."""
 
     def count(batches):
         import numpy as np
@@ -50,9 +67,9 @@ def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
 
         for batch in batches:
             for fold, own in batch.groupby("fold"):
-                for at in range(0, len(own), 2000):
-                    grams, n = np.unique(np.concatenate([_grams(t) for t in own.iloc[at : at + 2000, 0]]), return_counts=True)
-                    yield pd.DataFrame({"fold": fold, "gram": grams.view(np.int64), "n": n})
+                for some in _shares(own.iloc[:, 0].tolist()):
+                    grams, n = np.unique(np.concatenate([_grams(t) for t in some]), return_counts=True)
+                    yield pd.DataFrame({"fold": fold, "gram": grams, "n": n})
 
     rows = texts.filter(F.col(text).isNotNull()).select(text, _fold(text).alias("fold"))
     return rows.mapInPandas(count, "fold long, gram long, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n"))
@@ -64,10 +81,10 @@ def _fold(text: str) -> Column:
 
 
 def fit(texts: DataFrame, text: str = "text") -> DataFrame:
-    """The model of ``texts``: rows (kind, size, gram, value) for runs of ``size`` characters.
+    """The model of ``texts``: rows (kind, size, gram, value, n) for runs of ``size`` characters.
 
     Kind ``p`` has the interpolated probability of the run's last character after the others, that of size 0 holds for characters never
-    seen; kind ``back`` the weight of shorter runs after a run without a known successor.
+    seen; kind ``back`` the weight of shorter runs after a run without a known successor. ``n`` counts the longest runs.
     """
     return fit_counts(count_grams(texts, text).withColumn("model", F.lit(0))).drop("model")
 
@@ -77,10 +94,10 @@ def fit_counts(counts: DataFrame) -> DataFrame:
     shared_dir(counts.sparkSession)
     levels = {ORDER: counts.groupBy("model", "gram").agg(F.sum("n").alias("n")).checkpoint()}
     for size in range(ORDER - 1, 0, -1):
-        tail = F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
+        tail = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
         levels[size] = levels[size + 1].groupBy("model", tail.alias("gram")).agg(F.count("*").alias("n")).checkpoint()
     model = levels[1].groupBy("model").agg((1 / (F.count("*") + 1)).alias("value"))
-    model = model.select("model", F.lit("p").alias("kind"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("gram"), "value").checkpoint()
+    model = model.select("model", F.lit("p").alias("kind"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("gram"), "value", F.lit(None).cast("long").alias("n")).checkpoint()
     lower = model.select("model", F.col("gram").alias("tail"), F.col("value").alias("less"))
     numbers = [r.model for r in model.select("model").collect()]
     for size in range(1, ORDER + 1):
@@ -92,121 +109,185 @@ def fit_counts(counts: DataFrame) -> DataFrame:
             cuts = [max(0.1, k - (k + 1) * y * n[k] / n[k - 1]) if n[k - 1] and n[k] else 0.5 * k for k in (1, 2, 3)]
             own = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
             cut = F.when(F.col("model") == number, own).otherwise(cut)
-        level = levels[size].withColumn("cut", cut).withColumn("head", F.shiftrightunsigned("gram", 16))
+        level = levels[size].withColumn("cut", cut).withColumn("head", F.shiftrightunsigned("gram", BITS))
         heads = level.groupBy("model", "head").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("back"))
-        tail = F.col("gram").bitwiseAND(F.lit((1 << 16 * (size - 1)) - 1)).alias("tail")
+        tail = F.col("gram").bitwiseAND(F.lit((1 << BITS * (size - 1)) - 1)).alias("tail")
         runs = level.join(heads, ["model", "head"]).withColumn("tail", tail).join(lower, ["model", "tail"])
         value = (F.col("n") - F.col("cut")) / F.col("all") + F.col("back") * F.col("less")
-        runs = runs.select("model", "gram", value.alias("value")).checkpoint()
+        runs = runs.select("model", "gram", value.alias("value"), "n").checkpoint()
         lower = runs.select("model", F.col("gram").alias("tail"), F.col("value").alias("less"))
-        model = model.union(runs.select("model", F.lit("p"), F.lit(size), "gram", "value"))
-        model = model.union(heads.select("model", F.lit("back"), F.lit(size - 1), "head", "back"))
+        model = model.union(runs.select("model", F.lit("p"), F.lit(size), "gram", "value", F.col("n") if size == ORDER else F.lit(None)))
+        model = model.union(heads.select("model", F.lit("back"), F.lit(size - 1), "head", "back", F.lit(None)))
     return model.checkpoint()
 
 
-def _scorer(model: DataFrame, shard: int, shards: int) -> Callable[[Column], Column]:
-    """A function of a text column: the log chances of the shard's runs, summed, and the text's number of characters."""
-    import numpy as np
+def _frequent(model: DataFrame, head: int):
+    """The ``head`` most frequent longest runs for all tasks: their numbers, and the logarithm of their chance in each model."""
+    rows = model.filter((F.col("kind") == "p") & (F.col("size") == ORDER))
+    top = rows.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(head).select("gram")
+
+    def packed(batches):
+        import numpy as np
+        import pandas as pd
+
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts)
+        grams, at = np.unique(rows.gram.to_numpy(), return_inverse=True)
+        chances = np.full((len(grams), FOLDS + 1), np.nan, np.float32)
+        chances[at, rows.model.to_numpy()] = np.log(rows.value.to_numpy())
+        yield pd.DataFrame({"grams": [grams.tobytes()], "chances": [chances.tobytes()]})
+
+    found = rows.join(top, "gram").select("model", "gram", "value").repartition(1).mapInPandas(packed, "grams binary, chances binary").first()
+    return model.sparkSession.sparkContext.broadcast(tuple(map(bytes, found)) if found else (b"", b""))
 
-    rows = model.toPandas()
-    table = {}
-    for kind in ("p", "back"):
-        for size in range(ORDER + 1):
-            own = rows[(rows.kind == kind) & (rows["size"] == size)]
-            keys = own.gram.to_numpy().view(np.uint64)
-            order = np.argsort(keys)
-            table[kind, size] = keys[order], np.log(own.value.to_numpy()[order]).astype(np.float32)
-    sent = model.sparkSession.sparkContext.broadcast(table)
-
-    def look(kind, size, grams):
-        keys, values = sent.value[kind, size]
-        if not len(keys):
-            return np.zeros(len(grams), bool), np.zeros(len(grams), np.float32)
-        at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-        found = keys[at] == grams
-        return found, np.where(found, values[at], np.float32(0))
-
-    def chances(grams):
-        found, total = look("p", ORDER, grams)
-        rest = np.flatnonzero(~found)
-        for size in range(ORDER - 1, -1, -1):
-            tail = np.uint64((1 << 16 * size) - 1)
-            total[rest] += look("back", size, grams[rest] >> np.uint64(16) & tail)[1]
-            found, value = look("p", size, grams[rest] & tail)
-            total[rest] += value
-            rest = rest[~found]
-        return total
-
-    @F.pandas_udf("total double, n long")
-    def score(texts):
+
+def _counter(frequent):
+    """A function of texts and the numbers of their models: the summed log chances of frequent runs, the runs in all, and the others counted."""
+
+    @F.pandas_udf("total double, n long, rare array<long>, times array<int>")
+    def count(texts, models):
+        import numpy as np
+        import pandas as pd
+
+        grams = np.frombuffer(frequent.value[0], np.int64)
+        chances, at, parts = np.frombuffer(frequent.value[1], np.float32).reshape(-1, FOLDS + 1), 0, []
+        for some in _shares(texts.tolist()):
+            runs = [_grams(t) if t and not t.isspace() else np.zeros(0, np.int64) for t in some]
+            sizes = np.array([len(r) for r in runs])
+            own, text = np.concatenate(runs), np.repeat(np.arange(len(some)), sizes)
+            found = np.full(len(own), np.nan)
+            if len(grams):
+                place = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+                found = np.where(grams[place] == own, chances[place, models.to_numpy()[at + text]], np.nan)
+            rare = np.isnan(found)
+            totals = np.bincount(text, np.where(rare, 0, found), minlength=len(some))
+            order = np.lexsort((own[rare], text[rare]))
+            text, own = text[rare][order], own[rare][order]
+            first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (own[1:] != own[:-1])][: len(own)])
+            cuts = np.searchsorted(text[first], np.arange(1, len(some)))
+            times = np.diff(np.append(first, len(own))).astype(np.int32)
+            parts.append(pd.DataFrame({"total": totals, "n": sizes, "rare": np.split(own[first], cuts), "times": np.split(times, cuts)}))
+            at += len(some)
+        return pd.concat(parts) if parts else pd.DataFrame({"total": [], "n": [], "rare": [], "times": []})
+
+    return count
+
+
+def _rare_totals(wanted: DataFrame, model: DataFrame) -> DataFrame:
+    """Rows (id, total): the summed log chances of runs, from rows (id, model, gram, times).
+
+    Runs and model meet by the two characters before the last, which all longer rows that a run needs share; shorter rows go to every part.
+    A part that is asked for very often is copied, and each copy answers a block of the runs.
+    """
+    pair = (1 << 2 * BITS) - 1
+    shard = F.pmod(F.xxhash64(F.shiftrightunsigned("gram", BITS).bitwiseAND(F.lit(pair))), F.lit(SHARDS)).cast("int")
+    wanted = wanted.withColumn("shard", shard)
+    blocks = wanted.groupBy("shard").agg(F.ceil(F.count("*") / SOUGHT).cast("int").alias("blocks")).checkpoint()
+    wanted = wanted.join(F.broadcast(blocks), "shard").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
+    run = F.when(F.col("kind") == "p", F.shiftrightunsigned("gram", BITS)).otherwise(F.col("gram"))
+    size = F.col("size") - (F.col("kind") == "p").cast("int")
+    own = F.array(F.pmod(F.xxhash64(run.bitwiseAND(F.lit(pair))), F.lit(SHARDS)).cast("int"))
+    places = F.when(size >= 2, own).otherwise(F.sequence(F.lit(0), F.lit(SHARDS - 1)))
+    copies = blocks.select(F.col("shard").alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("copy"))
+    held = model.select("model", "kind", "size", "gram", "value", F.explode(places).alias("part")).join(F.broadcast(copies), "part")
+
+    def looked_up(asked, held):
+        import numpy as np
         import pandas as pd
 
-        totals, sizes = [], []
-        for at in range(0, len(texts), 200):
-            grams = [_grams(t) if t and not t.isspace() else np.zeros(0, np.uint64) for t in texts[at : at + 200]]
-            own, where = np.unique(np.concatenate(grams), return_inverse=True)
-            each = chances(own)
-            each[(own >> np.uint64(16) & np.uint64(0xFFFFFFFF)) % np.uint64(shards) != shard] = 0
-            ends = np.cumsum([0, *map(len, grams)])
-            running = np.concatenate([[0.0], np.cumsum(each[where], dtype=float)])
-            totals.append(running[ends[1:]] - running[ends[:-1]])
-            sizes.append(np.diff(ends))
-        return pd.DataFrame({"total": np.concatenate([[], *totals]), "n": np.concatenate([[], *sizes]).astype(np.int64)})
+        totals = np.zeros(len(asked))
+        parts = {k: (g.gram.to_numpy(), np.log(g.value.to_numpy())) for k, g in held.sort_values("gram").groupby(["model", "kind", "size"])}
+        for number, at in asked.groupby("model").indices.items():
+            rest, grams = at, asked.gram.to_numpy()[at]
+            for size in range(ORDER, -1, -1):
+                mask = (1 << BITS * size) - 1
+                if size < ORDER:
+                    totals[rest] += _values(parts.get((number, "back", size)), grams >> BITS & mask)[1]
+                found, value = _values(parts.get((number, "p", size)), grams & mask)
+                totals[rest] += value
+                rest, grams = rest[~found], grams[~found]
+        sums = pd.DataFrame({"id": asked.id, "total": totals * asked.times}).groupby("id", as_index=False).sum()
+        return sums[["id", "total"]]
+
+    found = wanted.groupBy("shard", "block").cogroup(held.groupBy("part", "copy")).applyInPandas(looked_up, "id long, total double")
+    return found.groupBy("id").agg(F.sum("total").alias("total"))
+
+
+def _values(rows, grams):
+    """Whether each of ``grams`` is in ``rows`` (sorted numbers, values), and its value or 0."""
+    import numpy as np
 
-    return score
+    if rows is None:
+        return np.zeros(len(grams), bool), np.zeros(len(grams))
+    at = np.minimum(np.searchsorted(rows[0], grams), len(rows[0]) - 1)
+    found = rows[0][at] == grams
+    return found, np.where(found, rows[1][at], 0.0)
 
 
-def perplexity(docs: DataFrame, model: DataFrame, text: str = "text", shard_rows: int = SHARD_ROWS) -> DataFrame:
+def _scored(docs: DataFrame, model: DataFrame, texts: dict[str, tuple[Column, Column]], head: int) -> DataFrame:
+    """``docs`` with a perplexity for each of ``texts``: a name with the text and the number of the model that scores it.
+
+    The rows are written once with their counts, and read again for the join with the rarer runs.
+    """
+    path, count = f"{job_dir(docs.sparkSession, 'quality')}/counts", _counter(_frequent(model, head))
+    counted = docs.select("*", *[count(text, number.cast("int")).alias(f"__{c}") for c, (text, number) in texts.items()], *[n.cast("int").alias(f"__m_{c}") for c, (_, n) in texts.items()])
+    counted.withColumn("__id", F.monotonically_increasing_id() * len(texts)).write.option("compression", "zstd").parquet(path)
+    rows, wanted = docs.sparkSession.read.parquet(path), None
+    for i, c in enumerate(texts):
+        own = rows.select((F.col("__id") + i).alias("id"), F.col(f"__m_{c}").alias("model"), F.inline(F.arrays_zip(f"__{c}.rare", f"__{c}.times")))
+        own = own.toDF("id", "model", "gram", "times")
+        wanted = own if wanted is None else wanted.union(own)
+    totals = _rare_totals(wanted, model)
+    k = F.lit(len(texts))
+    each = [F.sum(F.when(F.pmod("id", k) == i, F.col("total"))).alias(f"__r_{c}") for i, c in enumerate(texts)]
+    totals = totals.groupBy((F.col("id") - F.pmod("id", k)).alias("__id")).agg(*each)
+    out = rows.join(totals, "__id", "left")
+    values = [F.when(F.col(f"__{c}.n") > 0, F.exp(-(F.col(f"__{c}.total") + F.coalesce(f"__r_{c}", F.lit(0.0))) / F.col(f"__{c}.n"))).alias(c) for c in texts]
+    return out.select(*docs.columns, *values)
+
+
+def perplexity(docs: DataFrame, model: DataFrame, text: str = "text", head: int = HEAD) -> DataFrame:
     """``docs`` with ``perplexity``: the inverse geometric mean chance of the text's characters; null for null and blank texts.
 
-    A model of at most ``shard_rows`` rows is sent to the tasks whole. A larger one is sent shard by shard, each in a pass
-    of its own over the texts, and the sums are joined with the documents by the texts' digests.
+    ``head`` runs are looked up at once and all others by a join; it changes the work, not the result.
     """
-    docs = docs.drop("perplexity")
-    shards = max(1, -(-model.count() // shard_rows))
-    value = F.when(F.col("__s.n") > 0, F.exp(-F.col("__s.total") / F.col("__s.n"))).alias("perplexity")
-    if shards == 1:
-        return docs.withColumn("__s", _scorer(model, 0, 1)(F.col(text))).select(*[F.col(c) for c in docs.columns], value)
-    run = F.when((F.col("size") == ORDER) | (F.col("kind") == "p"), F.shiftrightunsigned("gram", 16)).otherwise(F.col("gram"))
-    middle = F.when(F.col("size") >= ORDER - 1, F.pmod(run.bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(shards)))
-    parts = None
-    for k in range(shards):
-        score = _scorer(model.filter(F.coalesce(middle == k, F.lit(True))), k, shards)
-        part = docs.filter(F.col(text).isNotNull()).select(F.md5(text).alias("digest"), F.lit(k).alias("k"), score(F.col(text)).alias("s"))
-        parts = part if parts is None else parts.union(part)
-    sums = parts.groupBy("digest", "k").agg(F.max("s").alias("s")).groupBy("digest").agg(F.sum("s.total").alias("total"), F.max("s.n").alias("n"))
-    sums = sums.select(F.col("digest").alias("__digest"), F.struct("total", "n").alias("__s"))
-    return docs.join(sums, F.md5(F.col(text)) == F.col("__digest"), "left").select(*[docs[c] for c in docs.columns], value)
+    model = model.withColumn("model", F.lit(0))
+    return _scored(docs.drop("perplexity"), model, {"perplexity": (F.col(text), F.lit(0))}, head)
 
 
 def judge(
-    docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1, key: str = "doc_id", text: str = "text", lang: str = "lang"
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack: float = 1.1, key: str = "doc_id", text: str = "text", lang: str = "lang",
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """``docs`` with ``perplexity``, ``limit`` and ``accepted``: whether a text reads like trusted text of its language.
 
     ``trusted`` holds the keys of trusted documents. All of their texts train the model. A text that trained a model scores better than
     unseen text as good, so a language's limit is ``slack`` times the ``quantile`` of the perplexities that its trusted texts have under models
     of the other folds. Languages without trusted text, null among them, get the limit of all languages. Blank and null texts are rejected;
-    without trusted text in two folds, all others are accepted. The three columns replace any of their names.
+    without trusted text in two folds, all others are accepted. The three columns replace any of their names. ``columns`` names
+    the columns of ``docs`` to return, all by default.
     """
     shared_dir(docs.sparkSession)
     docs = docs.drop("limit", "accepted", "perplexity")
+    columns = columns or docs.columns
     keys = trusted.select(F.col(key).alias("__trusted")).distinct()
     keys = F.broadcast(keys) if keys.count() <= KEYS_SENT else keys
-    good = docs.join(keys, F.col(key) == F.col("__trusted"), "left_semi")
-    counts = count_grams(good, text).checkpoint()
-    folds = sorted(r.fold for r in counts.select("fold").distinct().collect())
+    marked = docs.join(keys, F.col(key) == F.col("__trusted"), "left")
+    counts = count_grams(marked.filter("__trusted IS NOT NULL"), text).checkpoint()
+    several = counts.select("fold").distinct().count() > 1
     # Model k leaves fold k out; the last one has all folds.
     models = fit_counts(counts.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).filter("model != fold"))
-    good = good.select(F.col(lang).alias("__lang"), F.col(text).alias("__text"))
-    scored = good.limit(0).withColumn("perplexity", F.lit(None).cast("double"))
-    for fold in folds if len(folds) > 1 else []:
-        scored = scored.union(perplexity(good.filter(_fold("__text") == fold), models.filter(F.col("model") == fold), "__text"))
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
-    limits = scored.select("__lang", "perplexity").rollup("__lang").agg(limit.alias("limit"), F.grouping("__lang").alias("every")).checkpoint()
+    unseen = F.when(F.col("__trusted").isNotNull() & F.lit(several), F.col(text))
+    rows = marked.select(*columns, F.col(lang).alias("__lang"), F.col(text).alias("__text"), unseen.alias("__unseen"))
+    fold = F.coalesce(_fold("__unseen"), F.lit(0))
+    texts = {"perplexity": (F.col("__text"), F.lit(FOLDS)), "__held_out": (F.col("__unseen"), fold)}
+    scored = _scored(rows, models, texts, HEAD).checkpoint()
+    limit = F.percentile_approx("__held_out", F.lit(quantile), F.lit(10_000)) * slack
+    limits = scored.filter("__held_out IS NOT NULL").rollup("__lang").agg(limit.alias("limit"), F.grouping("__lang").alias("every")).checkpoint()
     other = limits.filter("every = 1").select("limit").first()
-    limits = limits.filter("every = 0 AND __lang IS NOT NULL").select("__lang", F.col("limit").alias("__limit"))
-    out = perplexity(docs, models.filter(F.col("model") == FOLDS), text).join(F.broadcast(limits), F.col(lang) == F.col("__lang"), "left")
+    limits = limits.filter("every = 0 AND __lang IS NOT NULL").select(F.col("__lang").alias("__of"), F.col("limit").alias("__limit"))
     limit = F.coalesce("__limit", F.lit(other and other[0]).cast("double"), F.lit(float("inf")))
-    own = [F.col(c) for c in docs.columns]
-    return out.select(*own, "perplexity", limit.alias("limit"), F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("accepted"))
+    out = scored.join(F.broadcast(limits), F.col("__lang") == F.col("__of"), "left")
+    return out.select(*columns, "perplexity", limit.alias("limit"), F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("accepted"))

@@ -4,11 +4,12 @@ All texts, addresses and numbers are made up for these tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -144,8 +145,51 @@ def test_perplexity_tells_junk_and_shards_agree(spark):
     model = quality.fit(docs.filter("doc_id < 200"))
     total = model.filter("kind = 'p' AND size = 1").agg(F.sum("value")).first()[0]
     assert 0.9 < total < 1
-    whole, cut = (dict(quality.perplexity(docs, model, shard_rows=n).select("doc_id", "perplexity").collect()) for n in (10**6, 200))
-    assert all(whole[k] is cut[k] is None or abs(whole[k] - cut[k]) < 1e-9 * whole[k] for k in whole)
+    whole, cut = (dict(quality.perplexity(docs, model, head=n).select("doc_id", "perplexity").collect()) for n in (10**6, 20))
+    assert all(whole[k] is cut[k] is None or abs(whole[k] - cut[k]) < 1e-6 * whole[k] for k in whole)
+
+
+def plain_perplexity(trained, text):
+    """Interpolated modified Kneser-Ney over runs of at most five characters, from its definition."""
+
+    def runs(t):
+        t = " " * (quality.ORDER - 1) + " ".join(re.sub("[0-9]", "0", t).split()) + " "
+        return [t[i : i + quality.ORDER] for i in range(len(t) - quality.ORDER + 1)]
+
+    levels = {quality.ORDER: Counter(r for t in trained for r in runs(t))}
+    for size in range(quality.ORDER - 1, 0, -1):
+        levels[size] = Counter(r[1:] for r in levels[size + 1])
+    cuts, heads = {}, {}
+    for size, counts in levels.items():
+        n = Counter(counts.values())
+        y = n[1] / max(1, n[1] + 2 * n[2])
+        cuts[size] = [max(0.1, k - (k + 1) * y * n[k + 1] / n[k]) if n[k] and n[k + 1] else 0.5 * k for k in (1, 2, 3)]
+        heads[size] = defaultdict(list)
+        for r, k in counts.items():
+            heads[size][r[:-1]].append(k)
+
+    def chance(run):
+        size = len(run)
+        if not size:
+            return 1 / (len(levels[1]) + 1)
+        after = heads[size].get(run[:-1])
+        if not after:
+            return chance(run[1:])
+        less = sum(cuts[size][min(k, 3) - 1] for k in after)
+        k = levels[size][run]
+        return (k - cuts[size][min(k, 3) - 1] if k else 0) / sum(after) + less / sum(after) * chance(run[1:])
+
+    own = [math.log(chance(r)) for r in runs(text)]
+    return math.exp(-sum(own) / len(own))
+
+
+def test_perplexities_are_those_of_a_plain_model(spark):
+    trained = [t[1] for t in texts(40)] + ["Ünder 12 stones, a tree; 漢字"]
+    asked = [t[1] for t in texts(60)[40:]] + ["tree 9  of\nlight", "zzz ### 漢字 Жук", "a"]
+    model = quality.fit(spark.createDataFrame([(t,) for t in trained], "text string"))
+    for head in (0, 100, quality.HEAD):
+        got = dict(quality.perplexity(spark.createDataFrame([(t,) for t in asked], "text string"), model, head=head).collect())
+        assert all(abs(got[t] - plain_perplexity(trained, t)) < 1e-5 * got[t] for t in asked)
 
 
 def test_few_trusted_texts_of_a_language_let_unseen_ones_pass(spark):

@@ -74,50 +74,52 @@ def nearest(
 
     A query reads leaves until they hold ``effort`` times the number of all vectors, trees counted apart. Embeddings with clusters need a few
     hundredths; vectors without structure, where neighbours are hardly nearer than others, need over 1 to find nine in ten. Ties go to the smaller key. Rows without
-    a usable vector, and those of another size than most, take no part. Rows that repeat a key are one candidate.
+    a usable vector take no part. Vectors are compared with those of their own size; every size has a forest. Rows that repeat a key are one candidate.
     """
     import numpy as np
 
     spark = df.sparkSession
     shared_dir(spark)
     rows = usable_vectors(df.withColumn("query", F.coalesce(queries, F.lit(False))), key, vector, "query").checkpoint()
-    common = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
+    totals = dict(rows.groupBy("size").count().collect())
     result = f"query_id long, rank int, `{key}` long, score double"
-    if common is None:
+    if not totals:
         return spark.createDataFrame([], result)
-    size, total = common
-    rows = rows.filter(F.col("size") == size)
-    sample = [bytes(r[0]) for r in rows.orderBy(F.xxhash64("key"), "vector").limit(SAMPLE).select("vector").collect()]
-    depth = max(0, min(math.ceil(math.log2(total / LEAF)), int(math.log2(max(1, len(sample) / 8)))))
-    forest = spark.sparkContext.broadcast([fit_tree(units(sample), depth, seed + t) for t in range(trees)])
+    samples = {}
+    for r in rows.orderBy(F.xxhash64("key"), "vector").limit(SAMPLE).select("size", "vector").collect():
+        samples.setdefault(r.size, []).append(bytes(r.vector))
+    grown, depths = {}, {}
+    for size, total in totals.items():
+        sample = samples.get(size, [])
+        depths[size] = max(0, min(math.ceil(math.log2(total / LEAF)), int(math.log2(max(1, len(sample) / 8)))))
+        grown[size] = [fit_tree(units(sample) if depths[size] else np.zeros((0, size)), depths[size], seed + t) for t in range(trees)]
+    forests = spark.sparkContext.broadcast(grown)
 
     def place(batches):
         for batch in batches:
-            unit = units(batch.vector.tolist())
-            for t, (planes, cuts) in enumerate(forest.value):
-                yield batch[["key", "vector"]].assign(tree=t, leaf=leaves_of(unit, planes, cuts, depth))
+            for size, own in batch.groupby("size"):
+                unit = units(own.vector.tolist())
+                for t, (planes, cuts) in enumerate(forests.value[size]):
+                    yield own[["size", "key", "vector"]].assign(tree=t, leaf=leaves_of(unit, planes, cuts, depths[size]))
 
-    placed = rows.mapInPandas(place, "key long, vector binary, tree int, leaf long").checkpoint()
-    held = np.zeros((trees, 1 << depth), np.int64)
-    for tree, leaf, n in placed.groupBy("tree", "leaf").count().collect():
-        held[tree, leaf] = n
-    sizes, enough = held.tolist(), math.ceil(effort * total)
+    placed = rows.mapInPandas(place, "size int, key long, vector binary, tree int, leaf long").checkpoint()
+    held = {size: np.zeros((trees, 1 << depth), np.int64) for size, depth in depths.items()}
+    for size, tree, leaf, n in placed.groupBy("size", "tree", "leaf").count().collect():
+        held[size][tree, leaf] = n
+    sizes = {size: own.tolist() for size, own in held.items()}
 
     def descend(batches):
         import pandas as pd
 
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                some = batch.iloc[at : at + 200]
-                unit = units(some.vector.tolist())
-                margins = [(unit @ planes.T - cuts).tolist() for planes, cuts in forest.value]
-                out = [
-                    (q, v, t, leaf, part)
-                    for i, (q, v) in enumerate(zip(some.key, some.vector))
-                    for t, leaf in search([m[i] for m in margins], sizes, enough)
-                    for part in range(-(-sizes[t][leaf] // CHUNK))
-                ]
-                yield pd.DataFrame(out, columns=["key", "vector", "tree", "leaf", "part"])
+            for size, own in batch.groupby("size"):
+                enough = math.ceil(effort * totals[size])
+                for at in range(0, len(own), 200):
+                    some = own.iloc[at : at + 200]
+                    unit = units(some.vector.tolist())
+                    margins = [(unit @ planes.T - cuts).tolist() for planes, cuts in forests.value[size]]
+                    out = [(size, q, v, t, leaf) for i, (q, v) in enumerate(zip(some.key, some.vector)) for t, leaf in search([m[i] for m in margins], sizes[size], enough)]
+                    yield pd.DataFrame(out, columns=["size", "key", "vector", "tree", "leaf"])
 
     def compare(place, asked, held):
         import pandas as pd
@@ -136,11 +138,15 @@ def nearest(
         out = pd.DataFrame({"query_id": own[i], "key": names[j], "score": dot / np.sqrt(xx * yy)})
         return out.sort_values(["query_id", "score", "key"], ascending=[True, False, True]).groupby("query_id").head(k)
 
-    asked = rows.filter("query").select("key", "vector").mapInPandas(descend, "key long, vector binary, tree int, leaf long, part long")
-    blocks = F.create_map(*[F.lit(x) for t in range(trees) for i, n in enumerate(sizes[t]) if n > CHUNK for x in (f"{t}:{i}", -(-n // CHUNK))]) if held.max() > CHUNK else None
-    parts = F.lit(1) if blocks is None else F.coalesce(blocks[F.concat_ws(":", "tree", "leaf")], F.lit(1))
-    split = placed.withColumn("part", F.pmod(F.xxhash64("key"), parts))
-    where = ["tree", "leaf", "part"]
+    asked = rows.filter("query").select("size", "key", "vector").mapInPandas(descend, "size int, key long, vector binary, tree int, leaf long").checkpoint()
+    # A leaf is compared part by part with its queries, block by block, so neither side of a group grows with the table.
+    leaf, chunks = ["size", "tree", "leaf"], F.ceil(F.count("*") / CHUNK).cast("int")
+    grid = placed.groupBy(*leaf).agg(chunks.alias("parts")).join(asked.groupBy(*leaf).agg(chunks.alias("blocks")), leaf).checkpoint()
+    own = {n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int") for n in ("parts", "blocks")}
+    every = {n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("parts", "blocks")}
+    split = placed.join(grid, leaf).select(*leaf, "key", "vector", own["parts"].alias("part"), every["blocks"].alias("block"))
+    asked = asked.join(grid, leaf).select(*leaf, "key", "vector", every["parts"].alias("part"), own["blocks"].alias("block"))
+    where = [*leaf, "part", "block"]
     found = asked.groupBy(*where).cogroup(split.groupBy(*where)).applyInPandas(compare, "query_id long, key long, score double")
     found = found.groupBy("query_id", "key").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))

@@ -331,6 +331,20 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_every_length_find_their_neighbours(spark, monkeypatch):
+    for name, n in (("LEAF", 40), ("CHUNK", 15)):
+        monkeypatch.setattr(neighbours, name, n)
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=3 if i % 3 else 5).tolist()) for i in range(300)] + [(300, [1.0]), (301, [2.0]), (302, [1.0] * 9)]
+    got = defaultdict(list)
+    for r in neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), effort=3.0).orderBy("rank").collect():
+        got[r.query_id].append(r.vec_id)
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}
+    for q, own in unit.items():
+        near = sorted((-round(float(v @ own), 12), i) for i, v in unit.items() if i != q and len(v) == len(own))
+        assert got[q] == [i for _, i in near[:5]]
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_docs, scratch):
     odd_docs.select(F.col("doc_id"), F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{scratch}/labels.parquet")
     for docs in (odd_docs, odd_docs.limit(0)):

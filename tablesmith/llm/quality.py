@@ -59,7 +59,7 @@ def _shares(texts):
 
 
 def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Rows (fold, gram, n): how often each run of five characters occurs in the texts of each fold."""
+    """Rows (gram, f0, f1, ...): how often each run of five characters occurs in the texts of each fold."""
 
     def count(batches):
         import numpy as np
@@ -71,8 +71,8 @@ def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
                     grams, n = np.unique(np.concatenate([_grams(t) for t in some]), return_counts=True)
                     yield pd.DataFrame({"fold": fold, "gram": grams, "n": n})
 
-    rows = texts.filter(F.col(text).isNotNull()).select(text, _fold(text).alias("fold"))
-    return rows.mapInPandas(count, "fold long, gram long, n long").groupBy("fold", "gram").agg(F.sum("n").alias("n"))
+    rows = texts.filter(F.col(text).isNotNull()).select(text, _fold(text).alias("fold")).mapInPandas(count, "fold long, gram long, n long")
+    return rows.groupBy("gram").agg(*[F.sum(F.when(F.col("fold") == f, F.col("n")).otherwise(0)).alias(f"f{f}") for f in range(FOLDS)])
 
 
 def _fold(text: str) -> Column:
@@ -81,65 +81,72 @@ def _fold(text: str) -> Column:
 
 
 def fit(texts: DataFrame, text: str = "text") -> DataFrame:
-    """The model of ``texts``: rows (kind, size, gram, value, n) for runs of ``size`` characters.
+    """The model of ``texts``: rows (kind, size, gram, n, v0) for runs of ``size`` characters.
 
     Kind ``p`` has the interpolated probability of the run's last character after the others, that of size 0 holds for characters never
     seen; kind ``back`` the weight of shorter runs after a run without a known successor. ``n`` counts the longest runs.
     """
-    return fit_counts(count_grams(texts, text).withColumn("model", F.lit(0))).drop("model")
+    return fit_counts(count_grams(texts, text), [sum(F.col(f"f{f}") for f in range(FOLDS))])
 
 
-def fit_counts(counts: DataFrame) -> DataFrame:
-    """Several models at once, with their number in ``model``, from rows (model, gram, n); counts of a run are added up."""
-    shared_dir(counts.sparkSession)
-    levels = {ORDER: counts.groupBy("model", "gram").agg(F.sum("n").alias("n")).checkpoint()}
+def fit_counts(counts: DataFrame, models: list[Column]) -> DataFrame:
+    """Several models at once, from the count of every run in each. Their values are v0, v1, ...; null where a model lacks the run."""
+    spark, path, each = counts.sparkSession, f"{job_dir(counts.sparkSession, 'quality')}/model", range(len(models))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    levels = {ORDER: stored(counts.select("gram", *[n.alias(f"n{m}") for m, n in enumerate(models)]), f"counts{ORDER}")}
     for size in range(ORDER - 1, 0, -1):
-        tail = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
-        levels[size] = levels[size + 1].groupBy("model", tail.alias("gram")).agg(F.count("*").alias("n")).checkpoint()
-    model = levels[1].groupBy("model").agg((1 / (F.count("*") + 1)).alias("value"))
-    model = model.select("model", F.lit("p").alias("kind"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("gram"), "value", F.lit(None).cast("long").alias("n")).checkpoint()
-    lower = model.select("model", F.col("gram").alias("tail"), F.col("value").alias("less"))
-    numbers = [r.model for r in model.select("model").collect()]
+        tail = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1)).alias("gram")
+        levels[size] = stored(levels[size + 1].groupBy(tail).agg(*[F.count_if(F.col(f"n{m}") > 0).alias(f"n{m}") for m in each]), f"counts{size}")
+    none = F.lit(0).cast("long").alias("gram")
+    lower = stored(levels[1].agg(*[(1 / (F.count_if(F.col(f"n{m}") > 0) + 1)).alias(f"v{m}") for m in each]).select(none, "*"), "p0")
+    parts = [("p", 0, lower)]
     for size in range(1, ORDER + 1):
-        some = {(r.model, r.n): r["count"] for r in levels[size].filter("n <= 4").groupBy("model", "n").count().collect()}
-        cut = F.lit(None).cast("double")
-        for number in numbers:
-            n = [some.get((number, k), 0) for k in range(1, 5)]
+        level = levels[size].withColumn("head", F.shiftrightunsigned("gram", BITS))
+        some = level.agg(*[F.count_if(F.col(f"n{m}") == k).alias(f"{m}:{k}") for m in each for k in range(1, 5)]).first().asDict()
+        cut = {}
+        for m in each:
+            n = [some[f"{m}:{k}"] for k in range(1, 5)]
             y = n[0] / max(1, n[0] + 2 * n[1])
             cuts = [max(0.1, k - (k + 1) * y * n[k] / n[k - 1]) if n[k - 1] and n[k] else 0.5 * k for k in (1, 2, 3)]
-            own = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-            cut = F.when(F.col("model") == number, own).otherwise(cut)
-        level = levels[size].withColumn("cut", cut).withColumn("head", F.shiftrightunsigned("gram", BITS))
-        heads = level.groupBy("model", "head").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("back"))
-        tail = F.col("gram").bitwiseAND(F.lit((1 << BITS * (size - 1)) - 1)).alias("tail")
-        runs = level.join(heads, ["model", "head"]).withColumn("tail", tail).join(lower, ["model", "tail"])
-        value = (F.col("n") - F.col("cut")) / F.col("all") + F.col("back") * F.col("less")
-        runs = runs.select("model", "gram", value.alias("value"), "n").checkpoint()
-        lower = runs.select("model", F.col("gram").alias("tail"), F.col("value").alias("less"))
-        model = model.union(runs.select("model", F.lit("p"), F.lit(size), "gram", "value", F.col("n") if size == ORDER else F.lit(None)))
-        model = model.union(heads.select("model", F.lit("back"), F.lit(size - 1), "head", "back", F.lit(None)))
-    return model.checkpoint()
+            count = F.col(f"n{m}")
+            cut[m] = F.when(count > 2, cuts[2]).when(count == 2, cuts[1]).when(count == 1, cuts[0])
+        totals = [F.sum(f"n{m}").alias(f"all{m}") for m in each]
+        weights = [(F.sum(cut[m]) / F.sum(f"n{m}")).alias(f"back{m}") for m in each]
+        heads = stored(level.groupBy("head").agg(*totals, *weights), f"back{size - 1}")
+        shorter = lower.select(F.col("gram").alias("tail"), *[F.col(f"v{m}").alias(f"less{m}") for m in each])
+        tail = F.col("gram").bitwiseAND(F.lit((1 << BITS * (size - 1)) - 1))
+        runs = level.join(heads, "head").withColumn("tail", tail).join(shorter, "tail")
+        values = [((F.col(f"n{m}") - cut[m]) / F.col(f"all{m}") + F.col(f"back{m}") * F.col(f"less{m}")).alias(f"v{m}") for m in each]
+        longest = [sum(F.col(f"n{m}") for m in each).alias("n")] if size == ORDER else []
+        lower = stored(runs.select("gram", *values, *longest), f"p{size}")
+        parts += [("p", size, lower), ("back", size - 1, heads.select(F.col("head").alias("gram"), *[F.col(f"back{m}").alias(f"v{m}") for m in each]))]
+    model = None
+    for kind, size, rows in parts:
+        count = F.col("n") if (kind, size) == ("p", ORDER) else F.lit(None).cast("long").alias("n")
+        rows = rows.select(F.lit(kind).alias("kind"), F.lit(size).alias("size"), "gram", count, *[f"v{m}" for m in each])
+        model = rows if model is None else model.union(rows)
+    return model
 
 
 def _frequent(model: DataFrame, head: int):
     """The ``head`` most frequent longest runs for all tasks: their numbers, and the logarithm of their chance in each model."""
-    rows = model.filter((F.col("kind") == "p") & (F.col("size") == ORDER))
-    top = rows.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(head).select("gram")
+    rows = model.filter((F.col("kind") == "p") & (F.col("size") == ORDER)).orderBy(F.desc("n"), "gram").limit(head).drop("kind", "size", "n")
 
     def packed(batches):
         import numpy as np
         import pandas as pd
 
         parts = list(batches)
-        if not parts:
-            return
-        rows = pd.concat(parts)
-        grams, at = np.unique(rows.gram.to_numpy(), return_inverse=True)
-        chances = np.full((len(grams), FOLDS + 1), np.nan, np.float32)
-        chances[at, rows.model.to_numpy()] = np.log(rows.value.to_numpy())
-        yield pd.DataFrame({"grams": [grams.tobytes()], "chances": [chances.tobytes()]})
-
-    found = rows.join(top, "gram").select("model", "gram", "value").repartition(1).mapInPandas(packed, "grams binary, chances binary").first()
+        if parts:
+            rows = pd.concat(parts).sort_values("gram")
+            chances = np.log(rows.drop(columns="gram").to_numpy(np.float64)).astype(np.float32)
+            yield pd.DataFrame({"grams": [rows.gram.to_numpy().tobytes()], "chances": [chances.tobytes()]})
+
+    found = rows.repartition(1).mapInPandas(packed, "grams binary, chances binary").first()
     return model.sparkSession.sparkContext.broadcast(tuple(map(bytes, found)) if found else (b"", b""))
 
 
@@ -152,7 +159,7 @@ def _counter(frequent):
         import pandas as pd
 
         grams = np.frombuffer(frequent.value[0], np.int64)
-        chances, at, parts = np.frombuffer(frequent.value[1], np.float32).reshape(-1, FOLDS + 1), 0, []
+        chances, at, parts = np.frombuffer(frequent.value[1], np.float32).reshape(max(1, len(grams)), -1), 0, []
         for some in _shares(texts.tolist()):
             runs = [_grams(t) if t and not t.isspace() else np.zeros(0, np.int64) for t in some]
             sizes = np.array([len(r) for r in runs])
@@ -191,21 +198,22 @@ def _rare_totals(wanted: DataFrame, model: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64(run.bitwiseAND(F.lit(pair))), F.lit(SHARDS)).cast("int"))
     places = F.when(size >= 2, own).otherwise(F.sequence(F.lit(0), F.lit(SHARDS - 1)))
     copies = blocks.select(F.col("shard").alias("part"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("copy"))
-    held = model.select("model", "kind", "size", "gram", "value", F.explode(places).alias("part")).join(F.broadcast(copies), "part")
+    held = model.drop("n").select("*", F.explode(places).alias("part")).join(F.broadcast(copies), "part")
 
     def looked_up(asked, held):
         import numpy as np
         import pandas as pd
 
         totals = np.zeros(len(asked))
-        parts = {k: (g.gram.to_numpy(), np.log(g.value.to_numpy())) for k, g in held.sort_values("gram").groupby(["model", "kind", "size"])}
+        rows = {k: g for k, g in held.sort_values("gram").groupby(["kind", "size"])}
         for number, at in asked.groupby("model").indices.items():
+            parts = {k: (g.gram.to_numpy(), np.log(g[f"v{number}"].to_numpy(float))) for k, g in rows.items()}
             rest, grams = at, asked.gram.to_numpy()[at]
             for size in range(ORDER, -1, -1):
                 mask = (1 << BITS * size) - 1
                 if size < ORDER:
-                    totals[rest] += _values(parts.get((number, "back", size)), grams >> BITS & mask)[1]
-                found, value = _values(parts.get((number, "p", size)), grams & mask)
+                    totals[rest] += _values(parts.get(("back", size)), grams >> BITS & mask)[1]
+                found, value = _values(parts.get(("p", size)), grams & mask)
                 totals[rest] += value
                 rest, grams = rest[~found], grams[~found]
         sums = pd.DataFrame({"id": asked.id, "total": totals * asked.times}).groupby("id", as_index=False).sum()
@@ -222,7 +230,7 @@ def _values(rows, grams):
     if rows is None:
         return np.zeros(len(grams), bool), np.zeros(len(grams))
     at = np.minimum(np.searchsorted(rows[0], grams), len(rows[0]) - 1)
-    found = rows[0][at] == grams
+    found = (rows[0][at] == grams) & ~np.isnan(rows[1][at])
     return found, np.where(found, rows[1][at], 0.0)
 
 
@@ -253,7 +261,6 @@ def perplexity(docs: DataFrame, model: DataFrame, text: str = "text", head: int
 
     ``head`` runs are looked up at once and all others by a join; it changes the work, not the result.
     """
-    model = model.withColumn("model", F.lit(0))
     return _scored(docs.drop("perplexity"), model, {"perplexity": (F.col(text), F.lit(0))}, head)
 
 
@@ -275,10 +282,12 @@ def judge(
     keys = trusted.select(F.col(key).alias("__trusted")).distinct()
     keys = F.broadcast(keys) if keys.count() <= KEYS_SENT else keys
     marked = docs.join(keys, F.col(key) == F.col("__trusted"), "left")
-    counts = count_grams(marked.filter("__trusted IS NOT NULL"), text).checkpoint()
-    several = counts.select("fold").distinct().count() > 1
+    counts, each = count_grams(marked.filter("__trusted IS NOT NULL"), text), [F.col(f"f{f}") for f in range(FOLDS)]
     # Model k leaves fold k out; the last one has all folds.
-    models = fit_counts(counts.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).filter("model != fold"))
+    models = fit_counts(counts, [sum(each) - each[k] for k in range(FOLDS)] + [sum(each)])
+    # With all trusted text in one fold, the model without that fold has no runs, and no text is held out.
+    some = models.filter((F.col("kind") == "back") & (F.col("size") == 0)).first()
+    several = some is not None and all(some[f"v{k}"] is not None for k in range(FOLDS))
     unseen = F.when(F.col("__trusted").isNotNull() & F.lit(several), F.col(text))
     rows = marked.select(*columns, F.col(lang).alias("__lang"), F.col(text).alias("__text"), unseen.alias("__unseen"))
     fold = F.coalesce(_fold("__unseen"), F.lit(0))

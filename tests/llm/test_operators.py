@@ -143,7 +143,7 @@ def test_perplexity_tells_junk_and_shards_agree(spark):
     assert not any(rows[i].accepted for i in (900, 901, 902)) and rows[901].perplexity is None
     assert sum(rows[i].accepted for i in range(200, 300)) >= 97
     model = quality.fit(docs.filter("doc_id < 200"))
-    total = model.filter("kind = 'p' AND size = 1").agg(F.sum("value")).first()[0]
+    total = model.filter("kind = 'p' AND size = 1").agg(F.sum("v0")).first()[0]
     assert 0.9 < total < 1
     whole, cut = (dict(quality.perplexity(docs, model, head=n).select("doc_id", "perplexity").collect()) for n in (10**6, 20))
     assert all(whole[k] is cut[k] is None or abs(whole[k] - cut[k]) < 1e-6 * whole[k] for k in whole)

@@ -239,10 +239,10 @@ def _scored(docs: DataFrame, model: DataFrame, texts: dict[str, tuple[Column, Co
 
     The rows are written once with their counts, and read again for the join with the rarer runs.
     """
-    path, count = f"{job_dir(docs.sparkSession, 'quality')}/counts", _counter(_frequent(model, head))
+    path, count = job_dir(docs.sparkSession, "quality"), _counter(_frequent(model, head))
     counted = docs.select("*", *[count(text, number.cast("int")).alias(f"__{c}") for c, (text, number) in texts.items()], *[n.cast("int").alias(f"__m_{c}") for c, (_, n) in texts.items()])
-    counted.withColumn("__id", F.monotonically_increasing_id() * len(texts)).write.option("compression", "zstd").parquet(path)
-    rows, wanted = docs.sparkSession.read.parquet(path), None
+    counted.withColumn("__id", F.monotonically_increasing_id() * len(texts)).write.option("compression", "zstd").parquet(f"{path}/counts")
+    rows, wanted = docs.sparkSession.read.parquet(f"{path}/counts"), None
     for i, c in enumerate(texts):
         own = rows.select((F.col("__id") + i).alias("id"), F.col(f"__m_{c}").alias("model"), F.inline(F.arrays_zip(f"__{c}.rare", f"__{c}.times")))
         own = own.toDF("id", "model", "gram", "times")
@@ -250,8 +250,8 @@ def _scored(docs: DataFrame, model: DataFrame, texts: dict[str, tuple[Column, Co
     totals = _rare_totals(wanted, model)
     k = F.lit(len(texts))
     each = [F.sum(F.when(F.pmod("id", k) == i, F.col("total"))).alias(f"__r_{c}") for i, c in enumerate(texts)]
-    totals = totals.groupBy((F.col("id") - F.pmod("id", k)).alias("__id")).agg(*each)
-    out = rows.join(totals, "__id", "left")
+    totals.groupBy((F.col("id") - F.pmod("id", k)).alias("__id")).agg(*each).write.parquet(f"{path}/totals")
+    out = rows.join(docs.sparkSession.read.parquet(f"{path}/totals"), "__id", "left")
     values = [F.when(F.col(f"__{c}.n") > 0, F.exp(-(F.col(f"__{c}.total") + F.coalesce(f"__r_{c}", F.lit(0.0))) / F.col(f"__{c}.n"))).alias(c) for c in texts]
     return out.select(*docs.columns, *values)
 
@@ -292,7 +292,7 @@ def judge(
     rows = marked.select(*columns, F.col(lang).alias("__lang"), F.col(text).alias("__text"), unseen.alias("__unseen"))
     fold = F.coalesce(_fold("__unseen"), F.lit(0))
     texts = {"perplexity": (F.col("__text"), F.lit(FOLDS)), "__held_out": (F.col("__unseen"), fold)}
-    scored = _scored(rows, models, texts, HEAD).checkpoint()
+    scored = _scored(rows, models, texts, HEAD)
     limit = F.percentile_approx("__held_out", F.lit(quantile), F.lit(10_000)) * slack
     limits = scored.filter("__held_out IS NOT NULL").rollup("__lang").agg(limit.alias("limit"), F.grouping("__lang").alias("every")).checkpoint()
     other = limits.filter("every = 1").select("limit").first()

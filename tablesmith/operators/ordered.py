@@ -10,7 +10,7 @@ bucket maxima, a table with one row per bucket that is broadcast back.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,18 @@ def prior_max(
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop(
         "_lead", "_bucket", "_local", "_carry"
     )
+
+
+def numbered(df: DataFrame, key: str, order: list[str], span: Column, out: str) -> DataFrame:
+    """Add ``out``: the row's place in its ``key`` by ``order``, from 0 without gaps.
+
+    ``span`` must not fall as the first order column rises, such as its hour. Each task sorts the rows of one span, so a key with very
+    many rows is shared out; the counts of earlier spans are added afterwards.
+    """
+    rows = df.withColumn("_span", span)
+    sizes = rows.groupBy(key, "_span").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(key, "_span", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(key, "_span").orderBy(*order)) - 1
+    placed = rows.withColumn("_inside", inside).join(sizes, [key, "_span"])
+    return placed.select(*df.columns, (F.col("_before") + F.col("_inside")).alias(out))

@@ -6,6 +6,7 @@ Unlike a fitted family, quantiles follow any shape: several peaks, long tails an
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,14 @@ from .metadata import normal_cdf
 STEPS = 1000
 
 
+def _constant(numbers: Iterable[float]) -> Column:
+    """An array of constants that is one small expression until Spark folds it, instead of one expression per number."""
+    return F.split(F.lit(",".join(map(repr, map(float, numbers)))), ",").cast("array<double>")
+
+
 def quantiles(value: Column) -> Column:
     """Aggregate: the ``STEPS`` + 1 quantiles of ``value`` from minimum to maximum, null without values."""
-    return F.percentile_approx(value, F.lit([i / STEPS for i in range(STEPS + 1)]), F.lit(20 * STEPS))
+    return F.percentile_approx(value, _constant(i / STEPS for i in range(STEPS + 1)), F.lit(20 * STEPS))
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class Empirical:
         if not self.points:
             return F.lit(None).cast("double")
         steps = len(self.points) - 1
-        points = F.lit([float(p) for p in self.points])
+        points = _constant(self.points)
         step = F.least(F.floor(u * steps), F.lit(steps - 1)).cast("int")
         low = F.get(points, step)
         value = low + (u * steps - step) * (F.get(points, step + 1) - low)

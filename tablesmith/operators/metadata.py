@@ -30,6 +30,8 @@ META_SCHEMA = (
     "stddev double, min double, max double, weight double"
 )
 LABEL_BUCKETS = 4096
+# With up to this many buckets, so at most half as many labels, intervals are sent to all tasks and rows stay where they are.
+SENT_BUCKETS = 16384
 # Labels are laid out on [0, 1) in (hash group, label) order. The number of
 # groups is fixed, not taken from the cluster, so that the same seed draws
 # the same labels anywhere.
@@ -276,6 +278,8 @@ def sample_labels(
             )
         ).alias("_bucket"),
     )
+    if buckets <= SENT_BUCKETS:
+        spans = F.broadcast(spans)
     staged = rows.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * b).cast("int"))
     joined = staged.join(
         spans.withColumnRenamed("label", out),

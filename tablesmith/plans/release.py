@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -15,7 +17,9 @@ from . import graduates, synthetic
 NUMERIC = ["age", "gpa", "salary", "graduation_year"]
 #: Parts of the rows; each part is scored by a model of the others.
 FOLDS = 3
-#: Real rows that are compared with all synthetic rows at once.
+#: Real rows in a box, and those that are put into boxes together.
+BOX, TOGETHER = 256, 1_000_000
+#: Synthetic rows whose distances from all boxes are taken at once.
 BLOCK = 256
 
 
@@ -26,40 +30,102 @@ def _tables(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame,
     return real, spark.read.parquet(f"{root}/synthetic")
 
 
+def _boxes(values, size: int):
+    """Row numbers of ``values`` in groups of at most ``size`` neighbours: rows are halved along their widest column again and again.
+
+    All groups are equally long; a few rows are in two.
+    """
+    import numpy as np
+
+    groups = np.arange(len(values))[None]
+    while groups.shape[1] > size:
+        groups = np.pad(groups, ((0, 0), (0, groups.shape[1] % 2)), mode="edge")
+        own = values[groups]
+        widest = np.ptp(own, axis=1).argmax(axis=1)
+        order = np.take_along_axis(own, widest[:, None, None], axis=2)[:, :, 0].argpartition(groups.shape[1] // 2, axis=1)
+        groups = np.take_along_axis(groups, order, axis=1).reshape(2 * len(groups), -1)
+    return np.sort(groups, axis=1)
+
+
+class _Nearest:
+    """The nearest row found so far for each of ``values``, by columns divided by ``spreads``; ties go to the lowest key."""
+
+    def __init__(self, values, spreads):
+        import numpy as np
+
+        self.values, self.scale = values, [(c, s) for c, s in enumerate(spreads) if s]
+        self.least, self.key, self.copied = np.full(len(values), np.inf), np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+
+    def _squared(self, gap, shape):
+        """The squared distance from the gap in each column."""
+        import numpy as np
+
+        total = np.zeros(shape)
+        for c, spread in self.scale:
+            total += (gap(c) / spread) ** 2
+        return total
+
+    def add(self, keys, real) -> None:
+        """Compare with the rows ``real``, sorted by ``keys``.
+
+        Rows lie in boxes, which are opened nearest first, and only for values to which a box's side is no farther than the nearest row so far.
+        """
+        import numpy as np
+
+        boxes = _boxes(real[:, [c for c, _ in self.scale]] / [s for _, s in self.scale] if self.scale else real, BOX)
+        low, high, first = real[boxes].min(axis=1), real[boxes].max(axis=1), keys[boxes[:, 0]]
+        for start in range(0, len(self.values), BLOCK):
+            at = np.arange(start, min(start + BLOCK, len(self.values)))
+            own = self.values[at]
+            sides = self._squared(lambda c: np.maximum(0, np.maximum(low[:, c] - own[:, c, None], own[:, c, None] - high[:, c])), (len(at), len(boxes)))
+            while len(at):
+                least, key = self.least[at, None], self.key[at, None]
+                sides[~((sides < least) | ((sides == least) & (first < key)))] = np.inf
+                nearest = sides.argmin(axis=1)
+                left = np.isfinite(sides[np.arange(len(at)), nearest])
+                at, sides, nearest = at[left], sides[left], nearest[left]
+                self._open(at, boxes[nearest], keys, real)
+                sides[np.arange(len(at)), nearest] = np.inf
+
+    def _open(self, at, rows, keys, real) -> None:
+        """Compare each value number in ``at`` with its own row numbers in ``rows``."""
+        import numpy as np
+
+        total = self._squared(lambda c: self.values[at, c, None] - real[rows, c], rows.shape)
+        place = total.argmin(axis=1)
+        least, found = total[np.arange(len(at)), place], rows[np.arange(len(at)), place]
+        better = (least < self.least[at]) | ((least == self.least[at]) & (keys[found] < self.key[at]))
+        at, found = at[better], found[better]
+        self.least[at], self.key[at] = least[better], keys[found]
+        self.copied[at] = (self.values[at] == real[found]).all(axis=1)
+
+
 def nearest_real(made: DataFrame, real: DataFrame, columns: list[str], made_key: str = "id", real_key: str = "record_id") -> DataFrame:
     """``made_key``, ``columns``, nearest_<real_key>, distance and copied for each row of ``made``.
 
     The distance is Euclidean over ``columns``, each divided by its deviation among the real rows; a constant one is left out, ties
-    go to the lowest key. ``made`` must fit into a task's memory: it is sent to all tasks, which compare it with every real row
-    and pass on one candidate for each of its rows. Without real rows the last three columns are null.
+    go to the lowest key. ``made`` must fit into a task's memory: it is sent to all tasks. They look for the nearest of their real rows,
+    leave out groups of rows that are surely farther, and pass on one candidate for each row. Without real rows the last three columns are null.
     """
-    import numpy as np
-
     spreads = real.agg(*[F.stddev_samp(c).alias(c) for c in columns]).first()
-    scale = {c: spreads[c] for c in columns if spreads[c]}
     rows = made.select(made_key, *columns).toPandas()
-    sent = made.sparkSession.sparkContext.broadcast((rows[made_key].to_numpy(), {c: rows[c].to_numpy() for c in columns}))
+    sent = made.sparkSession.sparkContext.broadcast((rows[made_key].to_numpy(), rows[columns].to_numpy(float), [spreads[c] for c in columns]))
 
     def closest(batches):
+        import numpy as np
         import pandas as pd
 
-        ids, values = sent.value
-        best, key, copied = np.full(len(ids), np.inf), np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
-        for batch in batches:
-            batch = batch.sort_values(real_key)
-            for at in range(0, len(batch), BLOCK):
-                some = batch.iloc[at : at + BLOCK]
-                own, total = some[real_key].to_numpy(), np.zeros((len(ids), len(some)))
-                for c, spread in scale.items():
-                    total += ((values[c][:, None] - some[c].to_numpy()[None]) / spread) ** 2
-                first = total.argmin(axis=1)
-                least = total[np.arange(len(ids)), first]
-                better = (least < best) | ((least == best) & (own[first] < key))
-                best[better], key[better] = least[better], own[first[better]]
-                same = np.all([values[c][better] == some[c].to_numpy()[first[better]] for c in columns], axis=0)
-                copied[better] = same
-        found = np.isfinite(best)
-        yield pd.DataFrame({made_key: ids[found], "distance": np.sqrt(best[found]), "nearest": key[found], "copied": copied[found]})
+        ids, values, scale = sent.value
+        nearest, waiting = _Nearest(values, scale), []
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None and len(batch):
+                waiting.append(batch)
+            if waiting and (batch is None or sum(map(len, waiting)) >= TOGETHER):
+                some = pd.concat(waiting).sort_values(real_key)
+                nearest.add(some[real_key].to_numpy(), some[columns].to_numpy(float))
+                waiting = []
+        found = np.isfinite(nearest.least)
+        yield pd.DataFrame({made_key: ids[found], "distance": np.sqrt(nearest.least[found]), "nearest": nearest.key[found], "copied": nearest.copied[found]})
 
     schema = f"{made_key} long, distance double, nearest long, copied boolean"
     found = real.select(real_key, *columns).mapInPandas(closest, schema)

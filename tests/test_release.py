@@ -52,6 +52,18 @@ def test_nearest_rows_match_brute_force(spark):
             assert r.nearest_record_id == best[1]
 
 
+def test_few_groups_of_rows_are_compared(monkeypatch):
+    rng = np.random.default_rng(2)
+    real, made = rng.normal(size=(50_000, 3)), rng.normal(size=(200, 3))
+    compared, opened = [], release._Nearest._open
+    monkeypatch.setattr(release._Nearest, "_open", lambda self, at, rows, *rest: compared.append(rows.size) or opened(self, at, rows, *rest))
+    nearest = release._Nearest(made, [1.0, 1.0, 1.0])
+    nearest.add(np.arange(len(real)), real)
+    distances = ((made[:, None] - real) ** 2).sum(axis=2)
+    assert (nearest.key == distances.argmin(axis=1)).all()
+    assert sum(compared) < distances.size / 10
+
+
 def test_every_row_is_scored_and_synthetic_ones_score_higher(spark, sf001):
     scores = release.synthetic_detection(spark, sf001).cache()
     real = graduates.graduates(spark, sf001).dropna(subset=release.NUMERIC).count()

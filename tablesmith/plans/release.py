@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,6 +22,8 @@ FOLDS = 3
 BOX, TOGETHER = 256, 1_000_000
 #: Synthetic rows whose distances from all boxes are taken at once.
 BLOCK = 256
+#: Most rows in a part of the training data, which one task reads from the cache again and again.
+PART_ROWS = 1_000_000
 
 
 def _tables(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
@@ -147,6 +150,9 @@ def detection_scores(rows: DataFrame, columns: list[str], root: str, folds: int
     and no part is scored by a model that saw it. Each model is stored and read back before it scores its part: a stored model holds
     its trees alone, not the plan and summary of its training, which tasks cannot always be sent.
     """
+    size = rows.count()
+    if size > PART_ROWS:
+        rows = rows.repartition(math.ceil(size / PART_ROWS) + rows.sparkSession.sparkContext.defaultParallelism)
     rough = [F.abs(F.col(c) * 10**d - F.round(F.col(c) * 10**d)).alias(f"{c}_{d}") for c in columns for d in (0, 1, 2)]
     names = [*columns, *[f"{c}_{d}" for c in columns for d in (0, 1, 2)]]
     staged = rows.select("*", *rough).withColumn("fold", F.pmod(F.xxhash64("person"), F.lit(folds)))

@@ -64,6 +64,15 @@ def test_few_groups_of_rows_are_compared(monkeypatch):
     assert sum(compared) < distances.size / 10
 
 
+def test_large_training_data_is_dealt_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(release, "PART_ROWS", 500)
+    rows = spark.range(0, 4000, numPartitions=1).selectExpr("id", "string(id) AS person", "double(id % 2) AS label", "id % 2 + rand(1) AS x")
+    scores = release.detection_scores(rows, ["x"], scratch)
+    assert scores.select("id").distinct().count() == scores.count() == 4000
+    sizes = spark.read.parquet(f"{scratch}/scores/part=0").groupBy(F.input_file_name()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 500
+
+
 def test_every_row_is_scored_and_synthetic_ones_score_higher(spark, sf001):
     scores = release.synthetic_detection(spark, sf001).cache()
     real = graduates.graduates(spark, sf001).dropna(subset=release.NUMERIC).count()

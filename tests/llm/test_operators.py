@@ -192,6 +192,14 @@ def test_perplexities_are_those_of_a_plain_model(spark):
         assert all(abs(got[t] - plain_perplexity(trained, t)) < 1e-5 * got[t] for t in asked)
 
 
+def test_judging_writes_no_texts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quality, "job_dir", lambda *_: scratch)
+    docs = spark.createDataFrame(texts(60), DOCS)
+    assert quality.judge(docs, docs.filter("doc_id < 40").select("doc_id"), columns=["doc_id"]).count() == 60
+    kept = spark.read.parquet(f"{scratch}/counts")
+    assert not [c for c, kind in kept.dtypes if kind == "string" and c != "__lang"]
+
+
 def test_few_trusted_texts_of_a_language_let_unseen_ones_pass(spark):
     rng = random.Random(6)
     sounds = {"en": ("bdfgt", "aei"), "es": ("lmnrsñ", "aouéí"), "fi": ("hjkpv", "yäöu")}

@@ -53,18 +53,23 @@ def _students(firsts: DataFrame, messages: int) -> DataFrame:
     return rows.select((F.col("start") + F.col("at") + 1).alias("message_id"), (F.col("first") + F.floor(F.col("at") / F.col("size"))).alias("student"))
 
 
-def _payload() -> Column:
-    """The record as JSON text in the layout of its schema version, with the fault that ``error`` names."""
+def _record() -> Column:
+    """The record as JSON text in the layout of its schema version, without the age if that is to be a bad number."""
     nested, bad_number = F.col("schema_version") == 2, F.col("error").eqNullSafe("bad_number")
-    record = F.to_json(F.struct(
+    return F.to_json(F.struct(
         "student_ref", F.when(~bad_number, F.col("age")).alias("age"), "gpa", F.when(~nested, F.col("salary")).alias("salary"),
         "major", "university", "graduation_year", F.when(nested, F.struct(F.col("salary").alias("amount"), "currency")).alias("annual_salary"),
     ))
+
+
+def _payload() -> Column:
+    """The payload of a message with its ``record``, and with the fault that ``error`` names."""
+    record = F.col("record")
     return (
         F.when(F.col("bare"), F.lit(None))
         .when(events.normalized_op(F.col("op")) == "delete", F.to_json(F.struct("student_ref")))
         .when(F.col("error") == "bad_json", F.substring(record, F.lit(1), F.length(record) - 1))
-        .when(bad_number, F.concat(F.lit('{"age":"unknown",'), F.substring(record, F.lit(2), F.length(record))))
+        .when(F.col("error") == "bad_number", F.concat(F.lit('{"age":"unknown",'), F.substring(record, F.lit(2), F.length(record))))
         .otherwise(record)
     )
 
@@ -95,7 +100,8 @@ def synthetic_log(log: DataFrame, root: str, draws: Draws) -> DataFrame:
 
     Times, delays, numbers and labels are drawn one by one from their own distributions, so no message repeats a real one. Students
     get new names. All messages of a student are in one partition, and there are as many partitions as in ``log``. An empty log
-    gives an empty one. The parsed first copies are written to ``root``/messages, since every distribution is taken from them.
+    gives an empty one. Each partition of the result holds one stretch of arrival time, in order. The parsed first copies are written to
+    ``root``/messages, since every distribution is taken from them, and the new rows to ``root``/unnumbered.
     """
     firsts = first_copies(log).withColumns({"stored_op": F.col("op"), "bare": F.col("payload").isNull()})
     events.parse_events(firsts, keep=["stored_op", "schema_version", "bare", "arrival_time", "copies", "retried"]).write.parquet(f"{root}/messages")
@@ -104,36 +110,47 @@ def synthetic_log(log: DataFrame, root: str, draws: Draws) -> DataFrame:
     if not real["messages"]:
         return log.select(*COLUMNS).limit(0)
 
-    def drawn(column: str, key: Column | str = "message_id", digits: int | None = None) -> Column:
-        return Empirical(tuple(real[column] or ()), digits).at(draws.unit(key, column))
+    def with_draws(rows: DataFrame, columns: list[str], key: Column | str = "message_id") -> DataFrame:
+        """``rows`` with a draw for each of ``columns``, computed once although ``drawn`` uses it several times."""
+        return rows.withColumns({f"u_{c}": draws.unit(key, c) for c in columns})
+
+    def drawn(column: str, digits: int | None = None) -> Column:
+        return Empirical(tuple(real[column] or ()), digits).at(F.col(f"u_{column}"))
 
     again = 1 - real["messages"] / real["rows"]
     retries = F.floor(F.log(draws.unit("message_id", "retries")) / F.log(F.lit(again))) if again else F.lit(0)
-    gap = F.greatest(F.lit(1), F.least(F.lit(LONGEST_RETRY), drawn("retried", F.concat_ws("/", "message_id", "copy")).cast("long")))
-    rows = _students(firsts, real["messages"]).select(
-        "message_id", F.concat(F.lit(_new_name(firsts)), F.lpad(F.col("student").cast("string"), 12, "0")).alias("student_ref"),
+    gap = F.greatest(F.lit(1), F.least(F.lit(LONGEST_RETRY), drawn("retried").cast("long")))
+    rows = _students(firsts, real["messages"])
+    shapes = firsts.groupBy(F.struct(F.col("stored_op").alias("op"), "schema_version", "error", "bare").alias("label")).agg(F.count(F.lit(1)).alias("weight"))
+    rows = metadata.sample_labels(rows, draws.unit("message_id", "shape"), shapes, "shape").select("*", "shape.*")
+    upserts = firsts.where("valid AND op = 'upsert'")
+    for c in LABELS:
+        known = upserts.where("schema_version = 2") if c == "currency" else upserts
+        weights = known.groupBy(F.col(c).alias("label")).agg(F.count(F.lit(1)).alias("weight"))
+        none = log.sparkSession.range(1).select(F.lit(None).cast(firsts.schema[c].dataType).alias("label"), F.lit(1e-9).alias("weight"))
+        rows = metadata.sample_labels(rows, draws.unit("message_id", c), weights.union(none), c)
+    labels = ["op", "schema_version", "error", "bare", *LABELS]
+    rows = with_draws(rows, ["event_time", "delay"]).select(
+        "message_id", *labels, F.concat(F.lit(_new_name(firsts)), F.lpad(F.col("student").cast("string"), 12, "0")).alias("student_ref"),
         drawn("event_time").cast("long").alias("event"), drawn("delay").cast("long").alias("delay"),
         F.explode(F.sequence(F.lit(0).cast("long"), retries.cast("long"))).alias("copy"),
     )
     arrival = F.col("event") + F.col("delay") + F.when(F.col("copy") > 0, gap).otherwise(0)
-    rows = rows.select(
-        "message_id", F.pmod(F.xxhash64("student_ref"), F.lit(real["last_partition"] + 1)).cast("int").alias("topic_partition"),
+    rows = with_draws(rows, ["retried"], F.concat_ws("/", "message_id", "copy")).select(
+        "message_id", *labels, F.pmod(F.xxhash64("student_ref"), F.lit(real["last_partition"] + 1)).cast("int").alias("topic_partition"),
         F.timestamp_micros("event").alias("event_time"), F.timestamp_micros(arrival).alias("arrival_time"), "student_ref", "copy",
     )
+    # Numbering reads the rows twice.
+    rows.write.parquet(f"{root}/unnumbered")
+    rows = log.sparkSession.read.parquet(f"{root}/unnumbered")
     width = max(1, (real["event_time"][-1] - real["event_time"][0]) * SPAN // real["rows"])
     span = F.floor(F.unix_micros("arrival_time") / F.lit(width))
     rows = ordered.numbered(rows, "topic_partition", ["arrival_time", "message_id", "copy"], span, "offset")
-
-    shapes = firsts.groupBy(F.struct(F.col("stored_op").alias("op"), "schema_version", "error", "bare").alias("label")).agg(F.count(F.lit(1)).alias("weight"))
-    rows = metadata.sample_labels(rows, draws.unit("message_id", "shape"), shapes, "shape").select("*", "shape.*")
-    upserts = firsts.where("valid AND op = 'upsert'")
-    for c in LABELS:
-        known = upserts.where("schema_version = 2") if c == "currency" else upserts
-        weights = known.groupBy(F.col(c).alias("label")).agg(F.count(F.lit(1)).alias("weight"))
-        none = log.sparkSession.range(1).select(F.lit(None).cast(firsts.schema[c].dataType).alias("label"), F.lit(1e-9).alias("weight"))
-        rows = metadata.sample_labels(rows, draws.unit("message_id", c), weights.union(none), c)
-    numbers = {c: F.when(draws.unit("message_id", c, 1) >= (real[f"no_{c}"] or 0.0), drawn(c, digits=d)) for c, d in DIGITS.items()}
-    return rows.withColumns(numbers).withColumn("payload", _payload()).select(*[F.col(f.name).cast(f.dataType) for f in log.select(*COLUMNS).schema])
+    # Spark runs the plan below this step twice to find the ranges; the costly columns come after it.
+    rows = rows.repartitionByRange("arrival_time").sortWithinPartitions("arrival_time", "topic_partition", "offset")
+    numbers = {c: F.when(draws.unit("message_id", c, 1) >= (real[f"no_{c}"] or 0.0), drawn(c, d)) for c, d in DIGITS.items()}
+    rows = with_draws(rows, list(DIGITS)).withColumns(numbers).withColumn("record", _record()).withColumn("payload", _payload())
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in log.select(*COLUMNS).schema])
 
 
 def intake_log_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,5 +160,5 @@ def intake_log_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = job_dir(spark, "intake_log")
     made = synthetic_log(intake.events(spark, tables_dir), root, Draws(SEED, FAST))
-    made.repartitionByRange("arrival_time").sortWithinPartitions("arrival_time", "topic_partition", "offset").write.parquet(f"{root}/log")
+    made.write.parquet(f"{root}/log")
     return spark.read.parquet(f"{root}/log")

@@ -102,3 +102,10 @@ def test_drawn_values_follow_stored_quantiles(spark):
     real, made = real.toPandas(), made.toPandas()
     assert _distance(real.x, made.x) < 0.02 and _distance(real.x, made.z) < 0.02
     assert spark.range(1).select(Empirical(()).at(F.lit(0.5)).alias("x")).first().x is None
+
+
+def test_payloads_are_made_after_the_rows_are_put_in_order(spark, sf001, scratch):
+    made = load_test.synthetic_log(intake.events(spark, sf001), scratch, Draws(5, FAST))
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and "StructsToJson" not in plan.split("RepartitionByExpression")[1]
+    assert "StructsToJson" in plan or "to_json" in plan
